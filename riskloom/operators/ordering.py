@@ -41,6 +41,7 @@ def running_totals(
     descending: bool = False,
     n_ranges: int = DEFAULT_RANGES,
     suffix: str = "_cum",
+    range_group_cols: Sequence[str] | None = None,
 ) -> DataFrame:
     """Inclusive running sums of ``sum_cols`` within ``group_cols``, ordered by ``order_cols``.
 
@@ -50,7 +51,8 @@ def running_totals(
     """
     first = F.col(order_cols[0]).cast("double")
     key = -first if descending else first
-    ranged = _range_index(df, group_cols, key, n_ranges)
+    cut_groups = list(group_cols) if range_group_cols is None else list(range_group_cols)
+    ranged = _range_index(df, cut_groups, key, n_ranges)
     part = list(group_cols) + ["_range"]
     sums = ranged.groupBy(*part).agg(*[F.sum(c).alias(f"_rs_{c}") for c in sum_cols])
     w_ranges = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
