@@ -29,6 +29,14 @@ def uniform(key: Column | str, salt: Column | str | int | None = None, seed: int
     return (as_int + F.lit(0.5)) / F.lit(_TWO_32)
 
 
+def fast_uniform(*parts: Column, seed: int = 42) -> Column:
+    """U in (0, 1) from Spark's xxhash64 of (seed, parts...): the top 53 bits, offset by half a
+    step. Cheaper than ``uniform`` and equally independent of partitioning, for draws that do
+    not need to be reproduced outside Spark."""
+    h = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *parts), 11).cast("double")
+    return (h + F.lit(0.5)) / F.lit(float(2**53))
+
+
 def poisson_inverse_cdf(u: Column, mean: float = 1.0) -> Column:
     """Smallest k with P(X <= k) >= u for X ~ Poisson(mean), as a when-chain of CDF cut-offs.
 

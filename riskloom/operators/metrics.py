@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom import presets as P
-from riskloom.functions.random import poisson_inverse_cdf, uniform
-from riskloom.operators.ordering import running_totals
+from riskloom.functions.random import fast_uniform, poisson_inverse_cdf, uniform
 
 GROUP = ("target", "model")
 METRICS = ("accuracy", "precision", "recall", "f1", "roc_auc", "pr_auc")
@@ -81,18 +80,67 @@ def classification_metrics(df: DataFrame, group: Sequence[str] = GROUP, threshol
     return threshold_metrics(confusion_counts(df, group, threshold, weight), group)
 
 
-def score_points(df: DataFrame, group: Sequence[str], weight: str | None = None) -> DataFrame:
-    """Per (group, distinct score): (weighted) positives and negatives at that score, the
-    cumulative counts at or above it, and the group totals P and N."""
+N_RANGES = 64
+
+
+def _with_score_range(df: DataFrame, group: Sequence[str], n_ranges: int = N_RANGES) -> DataFrame:
+    """Attach ``_range``: which of ``n_ranges`` score ranges (highest scores first) a row's
+    score falls in, cut at approximate quantiles of the group's distinct scores. The cut table
+    holds ``n_ranges - 1`` values per group and is broadcast."""
+    probs = [i / n_ranges for i in range(1, n_ranges)]
+    distinct = df.select(*group, "score").distinct()
+    cuts = distinct.groupBy(*group).agg(F.percentile_approx(-F.col("score"), probs, 10000).alias("_cuts"))
+    out = df.join(F.broadcast(cuts), list(group), "left")
+    return out.withColumn("_range", F.size(F.filter("_cuts", lambda c: c < -F.col("score")))).drop("_cuts")
+
+
+def _cumulate(per_score: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Running (pos, neg) totals from the highest score down, per group: range sums become
+    offsets on the small range table, then a window per (group, range) finishes the sums."""
+    part = list(group) + ["_range"]
+    sums = per_score.groupBy(*part).agg(F.sum("pos").alias("_rp"), F.sum("neg").alias("_rn"))
+    before = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*group)
+    offsets = sums.select(
+        *part,
+        F.coalesce(F.sum("_rp").over(before), F.lit(0.0)).alias("_op"),
+        F.coalesce(F.sum("_rn").over(before), F.lit(0.0)).alias("_on"),
+        F.sum("_rp").over(whole).alias("P"),
+        F.sum("_rn").over(whole).alias("N"),
+    )
+    w = Window.partitionBy(*part).orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    j = per_score.join(offsets, part, "left")
+    return j.select(
+        *group, "score", "pos", "neg", "P", "N",
+        (F.sum("pos").over(w) + F.col("_op")).alias("pos_cum"),
+        (F.sum("neg").over(w) + F.col("_on")).alias("neg_cum"),
+    )
+
+
+def per_score_counts(df: DataFrame, group: Sequence[str], weight: str | None = None,
+                     replicates: int | None = None, seed: int = P.SEED) -> tuple[DataFrame, list[str]]:
+    """(Weighted) positives and negatives per (group, [replicate], score range, score).
+
+    With ``replicates`` every row is expanded to replicates b = 1..B with a Poisson(1)
+    weight; zero weights are dropped before the shuffle and the expansion is combined
+    map-side, so the shuffle carries one row per distinct (group, b, score) per task.
+    """
+    g = list(group)
+    ranged = _with_score_range(df, g)
+    if replicates:
+        ranged = bootstrap_weights(ranged, replicates, seed, keep_zero=False, fast=True)
+        weight, g = "weight", g + ["b"]
     w = _w(weight)
     pos = F.when(F.col("label") == 1, w).otherwise(0.0)
     neg = F.when(F.col("label") == 1, 0.0).otherwise(w)
-    per_score = df.groupBy(*group, "score").agg(F.sum(pos).alias("pos"), F.sum(neg).alias("neg"))
-    range_groups = [g for g in group if g != "b"]
-    cum = running_totals(per_score, list(group), ["score"], ["pos", "neg"], descending=True,
-                         range_group_cols=range_groups)
-    totals = per_score.groupBy(*group).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    return cum.join(totals, list(group), "left")
+    return ranged.groupBy(*g, "_range", "score").agg(F.sum(pos).alias("pos"), F.sum(neg).alias("neg")), g
+
+
+def score_points(df: DataFrame, group: Sequence[str], weight: str | None = None) -> DataFrame:
+    """Per (group, distinct score): (weighted) positives and negatives at that score, the
+    cumulative counts at or above it, and the group totals P and N."""
+    per, g = per_score_counts(df, group, weight)
+    return _cumulate(per, g)
 
 
 def roc_curve(df: DataFrame, group: Sequence[str] = GROUP) -> DataFrame:
@@ -121,10 +169,7 @@ def _auc_terms(pts: DataFrame) -> tuple[Column, Column]:
     return roc, pr
 
 
-def curve_areas(df: DataFrame, group: Sequence[str] = GROUP, weight: str | None = None) -> DataFrame:
-    """ROC AUC (ties earn half credit) and trapezoid PR AUC with the (0, 1) anchor per group;
-    null when a group lacks positives or negatives."""
-    pts = score_points(df, group, weight)
+def areas_from_points(pts: DataFrame, group: Sequence[str]) -> DataFrame:
     roc, pr = _auc_terms(pts)
     agg = pts.groupBy(*group).agg(F.sum(roc).alias("_roc"), F.sum(pr).alias("_pr"), F.first("P").alias("P"), F.first("N").alias("N"))
     ok = (F.col("P") > 0) & (F.col("N") > 0)
@@ -135,6 +180,12 @@ def curve_areas(df: DataFrame, group: Sequence[str] = GROUP, weight: str | None
     )
 
 
+def curve_areas(df: DataFrame, group: Sequence[str] = GROUP, weight: str | None = None) -> DataFrame:
+    """ROC AUC (ties earn half credit) and trapezoid PR AUC with the (0, 1) anchor per group;
+    null when a group lacks positives or negatives."""
+    return areas_from_points(score_points(df, group, weight), group)
+
+
 def pr_curve(df: DataFrame, group: Sequence[str] = GROUP) -> DataFrame:
     """(group, threshold, precision, recall) at every distinct score plus the (recall 0,
     precision 1) anchor with a null threshold."""
@@ -176,21 +227,35 @@ def poisson_weight(replicate: Column, key: Column, seed: int = P.SEED) -> Column
     return poisson_inverse_cdf(uniform(key, replicate, seed))
 
 
-def bootstrap_weights(df: DataFrame, replicates: int, seed: int = P.SEED, keep_zero: bool = True) -> DataFrame:
-    """Rows exploded over replicates b = 1..B with a Poisson(1) weight; weight 0 is out of bag."""
+def bootstrap_weights(df: DataFrame, replicates: int, seed: int = P.SEED, keep_zero: bool = True,
+                      fast: bool = False) -> DataFrame:
+    """Rows exploded over replicates b = 1..B with a Poisson(1) weight; weight 0 is out of bag.
+
+    The default draw is U(seed:b:key) through md5, reproducible outside Spark; ``fast`` uses
+    xxhash64 instead, for internal resampling where only repeatability matters."""
     ex = df.select("*", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("b"))
-    ex = ex.withColumn("weight", poisson_weight(F.col("b"), F.col(P.KEY), seed))
+    u = fast_uniform(F.col("b"), F.col(P.KEY), seed=seed) if fast else uniform(F.col(P.KEY), F.col("b"), seed)
+    ex = ex.withColumn("weight", poisson_inverse_cdf(u))
     return ex if keep_zero else ex.filter(F.col("weight") > 0)
 
 
+def metrics_from_score_counts(per: DataFrame, group: Sequence[str], threshold: float = 0.5) -> DataFrame:
+    """Threshold metrics and both areas from one table of per-score counts."""
+    above = F.col("score") > F.lit(threshold)
+    counts = per.groupBy(*group).agg(
+        F.sum(F.when(above, F.col("pos")).otherwise(0.0)).alias("tp"),
+        F.sum(F.when(above, F.col("neg")).otherwise(0.0)).alias("fp"),
+        F.sum(F.when(above, 0.0).otherwise(F.col("pos"))).alias("fn"),
+        F.sum(F.when(above, 0.0).otherwise(F.col("neg"))).alias("tn"),
+    )
+    thr = threshold_metrics(counts, group)
+    return thr.join(areas_from_points(_cumulate(per, group), group), list(group), "full")
+
+
 def replicate_metrics(df: DataFrame, replicates: int = 200, group: Sequence[str] = GROUP, seed: int = P.SEED) -> DataFrame:
-    """The six metrics per (group, replicate) on Poisson-weighted rows (zero weights dropped
-    before any shuffle)."""
-    w = bootstrap_weights(df.select(*group, P.KEY, "label", "score"), replicates, seed, keep_zero=False)
-    g = list(group) + ["b"]
-    thr = classification_metrics(w, g, weight="weight")
-    areas = curve_areas(w, g, weight="weight")
-    return thr.join(areas, g, "full")
+    """The six metrics per (group, replicate) on Poisson-weighted rows."""
+    per, g = per_score_counts(df.select(*group, P.KEY, "label", "score"), group, replicates=replicates, seed=seed)
+    return metrics_from_score_counts(per, g)
 
 
 def percentile_interval(reps: DataFrame, group: Sequence[str] = GROUP, ci: float = 0.95) -> DataFrame:
@@ -206,8 +271,8 @@ def percentile_interval(reps: DataFrame, group: Sequence[str] = GROUP, ci: float
 
 def point_metrics(df: DataFrame, group: Sequence[str] = GROUP) -> DataFrame:
     """The six metrics on all rows, as a long (group, metric, value) table."""
-    wide = classification_metrics(df, group).join(curve_areas(df, group), list(group), "full")
-    return wide.unpivot(list(group), list(METRICS), "metric", "value")
+    per, g = per_score_counts(df, group)
+    return metrics_from_score_counts(per, g).unpivot(list(group), list(METRICS), "metric", "value")
 
 
 def evaluate_with_ci(df: DataFrame, replicates: int = 200, group: Sequence[str] = GROUP, ci: float = 0.95) -> DataFrame:

@@ -171,3 +171,19 @@ def band_outcome_rate(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("dd3") / F.col("patients")).alias("rate3"),
         (F.col("dd6") / F.col("patients")).alias("rate6"),
     )
+
+
+def merge_registry_increments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the export, month by month of export time, into a keyed current-visit table;
+    the latest month is applied a second time to show that re-running a batch changes nothing."""
+    from riskloom.sources import keyed_table
+
+    table_dir = f"{run_folder(spark, 'current-visits')}/table"
+    keys, batch = [P.KEY, P.EVENT], "export_month"
+    export = R.read_export(spark, data_dir).withColumn(batch, F.date_format(P.EXPORTED_AT, "yyyy-MM"))
+    keyed_table.upsert(export, table_dir, keys, P.EXPORTED_AT, batch)
+    last = export.select(F.max(batch)).first()[0]
+    if last is not None:
+        keyed_table.upsert(export.filter(F.col(batch) == last), table_dir, keys, P.EXPORTED_AT, batch)
+    current = keyed_table.read_table(spark, table_dir, keys, P.EXPORTED_AT, batch)
+    return current.select(P.KEY, P.EVENT, P.EXPORTED_AT, "hb", "s1_90")
