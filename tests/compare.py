@@ -1,5 +1,6 @@
 """Helpers to compare a Spark result with a DuckDB result as multisets of rows."""
 
+import datetime
 import math
 
 import pandas as pd
@@ -14,6 +15,8 @@ def _norm(v, digits):
         if math.isinf(v):
             return v
         return round(v, digits) + 0.0
+    if isinstance(v, datetime.date) and not isinstance(v, pd.Timestamp):
+        v = pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
