@@ -337,3 +337,74 @@ def boxcox_transform(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def sigmoid(c: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-c))
+
+
+# ------------------------------------------------------------------------------ imputation plan
+
+def _column_moments(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple]:
+    """(mean, sample std, count) per numeric column from one aggregate (bounded by columns)."""
+    if not columns:
+        return {}
+    row = df.agg(*[x for c in columns for x in (F.avg(c).alias(f"{c}__m"), F.stddev_samp(c).alias(f"{c}__s"),
+                                                 F.count(c).alias(f"{c}__n"))]).first()
+    return {c: (row[f"{c}__m"], row[f"{c}__s"], row[f"{c}__n"]) for c in columns}
+
+
+def _column_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
+    if not columns:
+        return {}
+    med = exact_percentiles(numeric_long(df, columns), ["column"], "value", [0.5]).collect()
+    return {r["column"]: r["value"] for r in med}
+
+
+def impute_plan(df: DataFrame, drop: Sequence[str] = P.IMPUTE_DROP, median: Sequence[str] = P.IMPUTE_MEDIAN,
+                empirical: Sequence[str] = P.IMPUTE_EMPIRICAL, formula: Sequence[str] = P.IMPUTE_FORMULA,
+                mean: Sequence[str] = P.IMPUTE_MEAN, normal: Sequence[str] = P.IMPUTE_NORMAL,
+                normal_floored: Sequence[str] = P.IMPUTE_NORMAL_FLOORED, zero: Sequence[str] = P.IMPUTE_ZERO,
+                seed: int = P.SEED) -> DataFrame:
+    """Apply per-column strategies in the order drop, median, empirical, formula, mean, normal,
+    zero. Each strategy's statistics are computed on the rows that survived the earlier ones;
+    text columns imputed numerically are parsed first. Statistics are one small fit per step."""
+    have = set(df.columns)
+    types = dict(df.dtypes)
+
+    def numeric(c):
+        return to_number(F.col(c)) if types.get(c) == "string" else nan_to_null(F.col(c).cast("double"))
+
+    out = drop_missing_rows(df, [c for c in drop if c in have])
+    med_cols = [c for c in median if c in have]
+    if med_cols:
+        out = out.withColumns({c: numeric(c) for c in med_cols})
+        meds = _column_medians(out, med_cols)
+        out = out.withColumns({c: F.coalesce(F.col(c), F.lit(meds.get(c))) for c in med_cols})
+    emp_cols = [c for c in empirical if c in have]
+    if emp_cols:
+        filled = impute_empirical(out.select(P.KEY, *emp_cols), emp_cols, seed)
+        out = out.drop(*emp_cols).join(filled, P.KEY)
+    form_cols = [c for c in formula if c in have]
+    if "bmi" in form_cols and {"height", "weight"} <= have:
+        h = normalize_height(nan_to_null(F.col("height")))
+        out = out.withColumn("bmi", F.coalesce(nan_to_null(F.col("bmi")), bmi_from(nan_to_null(F.col("weight")), h)))
+        out = out.filter(F.col("bmi").isNotNull())
+    for cols, kind in ((mean, "mean"), (normal, "normal")):
+        cols = [c for c in cols if c in have]
+        if not cols:
+            continue
+        out = out.withColumns({c: numeric(c) for c in cols})
+        moments = _column_moments(out, cols)
+        fills = {}
+        for c in cols:
+            m, s, n = moments[c]
+            if kind == "mean" or not n or n < 2:
+                fill = F.lit(float(m) if m is not None else 0.0)
+            else:
+                z = standard_normal(uniform(F.col(P.KEY), f"normal1:{c}", seed), uniform(F.col(P.KEY), f"normal2:{c}", seed))
+                fill = F.lit(float(m)) + F.lit(float(s)) * z
+            if c in normal_floored:
+                fill = F.greatest(fill, F.lit(0.0))
+            fills[c] = F.coalesce(F.col(c), fill)
+        out = out.withColumns(fills)
+    zero_cols = [c for c in zero if c in have]
+    if zero_cols:
+        out = out.withColumns({c: F.coalesce(numeric(c), F.lit(0.0)) for c in zero_cols})
+    return out

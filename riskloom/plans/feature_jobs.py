@@ -213,3 +213,67 @@ def join_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four outcome labels for every index visit."""
     idx = _index_rows(spark, data_dir, []).select(P.KEY)
     return attach_labels(idx, R.read_labels(spark, data_dir))
+
+
+# ------------------------------------------------------------------------------- feature table
+
+IMPUTED_COLUMNS = tuple(dict.fromkeys(P.IMPUTE_DROP + P.IMPUTE_FORMULA + P.IMPUTE_NORMAL + P.IMPUTE_ZERO))
+
+
+def impute_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index visits after the imputation plan (drop, formula BMI, normal draws, zero score)."""
+    cols = list(IMPUTED_COLUMNS) + ["height", "weight"]
+    idx = _index_rows(spark, data_dir, cols)
+    return transform.impute_plan(idx).select(P.KEY, *IMPUTED_COLUMNS)
+
+
+def dummy_names(column: str, levels) -> dict:
+    """``<column>_<level>`` per level; names that clash case-insensitively get a numeric suffix."""
+    out, seen = {}, set()
+    for i, v in enumerate(levels):
+        name = f"{column}_{v}"
+        if name.lower() in seen:
+            name = f"{name}_{i}"
+        seen.add(name.lower())
+        out[name] = v
+    return out
+
+
+def feature_table(export: DataFrame, labels: DataFrame, max_ratio: float = 19.0) -> DataFrame:
+    """Export -> model-ready table: eligible index visits, unit fix, ICU flag, imputation plan,
+    selected columns with strings encoded, comorbidity flags that pass the near-zero-variance
+    rule, constant columns dropped, and the four labels (missing -> 0)."""
+    from riskloom.operators import cohort, profile
+
+    idx = cohort.eligible_index_rows(export, [c for c in export.columns if c not in (P.KEY, P.EVENT, P.EXPORTED_AT)])
+    idx = idx.withColumn("height", transform.normalize_height(F.col("height")))
+    idx = idx.withColumn(P.ICU_DATE, F.col(P.ICU_DATE).isNotNull().cast("int"))
+    clean = transform.impute_plan(idx)
+    selected = [c for c in P.FEATURE_COLUMNS if c in clean.columns]
+    table = clean.select(*selected)
+    text_cols = [c for c, t in table.dtypes if t == "string"]
+    for c in text_cols:
+        levels = transform.sorted_levels(table, c)
+        if len(levels) <= 2:
+            code = F.lit(-1)
+            for i, v in enumerate(levels):
+                code = F.when(F.col(c) == F.lit(v), F.lit(i)).otherwise(code)
+            table = table.withColumn(c, code.cast("int"))
+        else:
+            table = table.withColumns({name: F.coalesce((F.col(c) == F.lit(v)).cast("int"), F.lit(0))
+                                       for name, v in dummy_names(c, levels[1:]).items()}).drop(c)
+    flags = rules.comorbidity_flags_wide(idx)
+    flag_cols = [c for c in flags.columns if c != P.KEY]
+    keep = [r["column"] for r in profile.near_zero_variance(flags, flag_cols, max_ratio).collect() if r["kept"]]
+    table = table.join(flags.select(P.KEY, *keep), P.KEY, "left")
+    numeric = [c for c in table.columns if c != P.KEY]
+    constants = [r["column"] for r in profile.constant_columns(table, numeric).collect() if r["dropped"]]
+    table = table.drop(*constants)
+    return attach_labels(table, labels)
+
+
+def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the model-ready feature table and return it read back."""
+    path = f"{run_folder(spark, 'feature-table')}/table"
+    feature_table(R.read_export(spark, data_dir), R.read_labels(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
