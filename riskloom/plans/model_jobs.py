@@ -136,3 +136,111 @@ def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, save and reload the logistic model, then score all index visits."""
     path = save_scoring_model(spark, data_dir, f"{run_folder(spark, 'saved-model')}/model")
     return score_with_saved_model(spark, data_dir, path)
+
+
+# --------------------------------------------------------------------------- selection jobs
+
+def _forest_fit(num_trees: int = 100, max_depth: int = 10, subset: str = "sqrt", min_instances: int = 1,
+                features=None, weighted: bool = True):
+    feats = list(features or FEATURES)
+
+    def fit(df):
+        train = M.class_weight_column(df, "label") if weighted else df
+        return M.fit_forest(train, feats, "label", weight_col="class_weight" if weighted else None,
+                            num_trees=num_trees, max_depth=max_depth, subset=subset, min_instances=min_instances)
+    return fit
+
+
+def _logistic_fit(C: float = 1.0, l1: bool = False, balanced: bool = False, features=None, tol: float = 1e-6):
+    feats = list(features or FEATURES)
+
+    def fit(df):
+        train = M.class_weight_column(df, "label") if balanced else df
+        n = train.agg(F.sum("class_weight") if balanced else F.count(F.lit(1))).first()[0]
+        lr = M.logistic_estimator("label", C, float(n), l1, "class_weight" if balanced else None, max_iter=200, tol=tol)
+        from pyspark.ml import Pipeline
+        return Pipeline(stages=[M.assembler(feats), lr]).fit(train)
+    return fit
+
+
+def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold stratified cross-validation of a class-weighted forest for dd_3month."""
+    from riskloom.operators import selection as S
+
+    return S.cross_validate(model_table(spark, data_dir), _forest_fit(), k=5)
+
+
+def _bagged(spark: SparkSession, data_dir: str):
+    from riskloom.operators import selection as S
+
+    table = model_table(spark, data_dir)
+
+    def member(df, m):
+        return M.fit_forest(df, FEATURES, "label", weight_col="weight", num_trees=30, max_depth=6, seed=P.SEED + m)
+    return S.fit_bagging(table, FEATURES, member, members=10)
+
+
+def fit_bagging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten forests on Poisson bootstrap replicates with each member's out-of-bag accuracy."""
+    return _bagged(spark, data_dir)[1]
+
+
+def ensemble_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean impurity importance of each feature across the bagged forests."""
+    from riskloom.operators import selection as S
+
+    models, _ = _bagged(spark, data_dir)
+    return S.ensemble_importance(models, FEATURES, spark)
+
+
+def fit_pca_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Principal components of the model features, then balanced logistic regression:
+    explained variance and coefficient per component, and the intercept."""
+    from riskloom.operators import selection as S
+
+    model = S.fit_pca_logistic(model_table(spark, data_dir), FEATURES)
+    pca, lr = model.stages[2], model.stages[3]
+    var = pca.explainedVariance.toArray()
+    rows = [("intercept", None, float(lr.intercept))] + [
+        (f"pc{i + 1}", float(v), float(c)) for i, (v, c) in enumerate(zip(var, lr.coefficients.toArray()))
+    ]
+    return spark.createDataFrame(rows, "term string, explained_variance double, coefficient double")
+
+
+def _permutation(spark: SparkSession, data_dir: str, repeats: int = 10):
+    from riskloom.operators import selection as S
+
+    table = model_table(spark, data_dir)
+    model = _logistic_fit(C=1.0)(table.filter(train_mask()))
+    return S.permutation_importance(model, table.filter(~train_mask()), FEATURES, repeats)
+
+
+def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC AUC lost on held-out patients when each feature is shuffled, over ten repeats."""
+    return _permutation(spark, data_dir)
+
+
+def importance_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top twenty features by mean permutation importance, flagged when mean exceeds std."""
+    from riskloom.operators import selection as S
+
+    return S.importance_significance(_permutation(spark, data_dir))
+
+
+LOGISTIC_GRID = {"C": [0.001, 0.01, 0.1, 1.0, 10.0], "penalty": ["l1", "l2"], "class_weight": ["balanced", "none"]}
+
+
+def _logistic_candidates(grid=LOGISTIC_GRID):
+    cands = {}
+    for C in grid["C"]:
+        for pen in grid["penalty"]:
+            for cw in grid["class_weight"]:
+                cands[f"C={C},penalty={pen},class_weight={cw}"] = _logistic_fit(C, pen == "l1", cw == "balanced")
+    return cands
+
+
+def tune_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grid over C, L1/L2 and class weighting by five-fold ROC AUC for dd_3month."""
+    from riskloom.operators import selection as S
+
+    return S.grid_search(model_table(spark, data_dir), _logistic_candidates(), k=5)

@@ -59,3 +59,10 @@ def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job's outputs under the shared folder; never reused."""
     root = checkpoint_root(spark)
     return f"{root}/riskloom-out/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage, so repeated
+    fits re-read it instead of recomputing it, and a lost executor does not recompute it."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
