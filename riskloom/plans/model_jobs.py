@@ -244,3 +244,74 @@ def tune_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     from riskloom.operators import selection as S
 
     return S.grid_search(model_table(spark, data_dir), _logistic_candidates(), k=5)
+
+
+# ------------------------------------------------------------------------------ additive model
+
+def _gam(spark: SparkSession, data_dir: str, lam: float = 0.6, n_splines: int = 10):
+    from riskloom.operators import gam as G
+
+    table = model_table(spark, data_dir)
+    spec = G.make_spec(table, FEATURES, n_splines)
+    (beta,) = G.fit_many(table, [G.FitTask(spec, lam)])
+    return table, spec, beta
+
+
+def fit_gam(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Penalised logistic additive model (splines and factor terms, lambda 0.6) for dd_3month:
+    its coefficients per term and basis function."""
+    from riskloom.operators import gam as G
+
+    _, spec, beta = _gam(spark, data_dir)
+    return G.coefficients(spark, spec, beta)
+
+
+def tune_gam(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Coarse grid (5 or 10 splines x lambda 0.01, 0.1, 1) then a fine grid around the best
+    (splines -2/0/+2 x lambda halved/same/doubled), by five-fold ROC AUC; all settings and
+    folds of a stage are solved together."""
+    from riskloom.operators import gam as G
+    from riskloom.operators import metrics as MT
+    from riskloom.operators import selection as S
+
+    table = model_table(spark, data_dir)
+    folded = S.with_folds(table, "label", k)
+    base = G.make_spec(folded, FEATURES)
+
+    def stage(settings, name):
+        fits, names = [], []
+        for n_spl, lam in settings:
+            for f in range(k):
+                fits.append(G.FitTask(G.with_splines(base, n_spl), lam, f))
+                names.append(f"splines={n_spl},lambda={lam:g}")
+        betas = G.fit_many(folded, fits)
+        scored = G.cv_scores(folded, fits, betas, names)
+        aucs = MT.curve_areas(scored, ["candidate", "fold"])
+        return aucs.groupBy("candidate").agg(F.avg("roc_auc").alias("mean_auc"), F.stddev_pop("roc_auc").alias("std_auc")) \
+            .withColumn("stage", F.lit(name)), dict(zip(names, [(fits[i].spec, fits[i].lam) for i in range(len(fits))]))
+
+    coarse_settings = [(n, lam) for n in (5, 10) for lam in (0.01, 0.1, 1.0)]
+    coarse, _ = stage(coarse_settings, "coarse")
+    best = coarse.orderBy(F.col("mean_auc").desc_nulls_last(), "candidate").first()["candidate"]
+    n_best = int(best.split(",")[0].split("=")[1])
+    lam_best = float(best.split(",")[1].split("=")[1])
+    fine_settings = [(max(4, n_best + d), lam_best * m) for d in (-2, 0, 2) for m in (0.5, 1.0, 2.0)]
+    fine, _ = stage(fine_settings, "fine")
+    both = coarse.unionByName(fine)
+    from pyspark.sql import Window
+    w = Window.orderBy(F.col("mean_auc").desc_nulls_last(), F.col("stage"), F.col("candidate"))
+    return both.select("stage", "candidate", "mean_auc", "std_auc", F.row_number().over(w).cast("int").alias("rank"))
+
+
+def model_agnostic_attributions(spark: SparkSession, data_dir: str, background_rows: int = 100) -> DataFrame:
+    """Shapley attributions of the additive model's probability against 100 background rows."""
+    import numpy as np
+
+    from riskloom.operators import gam as G
+
+    table, spec, beta = _gam(spark, data_dir)
+    contribs = G.term_contributions(table, spec, beta)
+    bg_rows = (contribs.orderBy(uniform(F.col(P.KEY), "background"), F.col(P.KEY)).limit(background_rows)
+               .select(*[f"g_{t.feature}" for t in spec.terms]).collect())
+    background = np.array([[r[f"g_{t.feature}"] for t in spec.terms] for r in bg_rows])
+    return G.additive_shapley(contribs, spec, float(beta[0]), background)

@@ -66,3 +66,43 @@ def materialize(df):
     fits re-read it instead of recomputing it, and a lost executor does not recompute it."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in Python workers that run numpy code inside tasks.
+
+    When the package is installed in the interpreter's site-packages it is assumed to be
+    installed on the executors too, as a cluster deployment does. Otherwise (a checkout
+    run locally) the package is zipped once per session into the shared folder and added with
+    ``addPyFile``, which Spark distributes to every worker.
+    """
+    import os
+    import sys
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    if "site-packages" in pkg_dir or "dist-packages" in pkg_dir or pkg_dir.startswith(sys.prefix + os.sep + "lib"):
+        _SHIPPED.add(id(sc))
+        return
+    root = checkpoint_root(spark)
+    if "://" in root and not root.startswith("file:"):
+        _SHIPPED.add(id(sc))
+        return
+    target_dir = root.replace("file:", "") + f"/riskloom-lib-{uuid.uuid4().hex[:8]}"
+    os.makedirs(target_dir, exist_ok=True)
+    archive = f"{target_dir}/riskloom.zip"
+    base = os.path.dirname(pkg_dir)
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, base))
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))
