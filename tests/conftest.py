@@ -17,7 +17,7 @@ def spark():
         shuffle_partitions=4,
         conf={
             "spark.checkpoint.dir": f"{scratch}/checkpoints",
-            "spark.ui.showConsoleProgress": "false",
+            "spark.ui.showConsoleProgress": "false", "spark.driver.memory": "8g",
             "spark.sql.warehouse.dir": f"{scratch}/warehouse",
         },
     )
