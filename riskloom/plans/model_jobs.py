@@ -117,6 +117,16 @@ def forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.forest_importance(model, FEATURES, spark)
 
 
+def tree_attributions(spark: SparkSession, data_dir: str, num_trees: int = 100, max_depth: int = 8) -> DataFrame:
+    """Exact Shapley values (path-dependent TreeSHAP) of a class-weighted forest's class-1
+    probability for every patient of the model table, per feature. The forest is trained on
+    the training share of patients; its size, not the data, bounds what is shipped to tasks."""
+    from riskloom.operators import treeshap as T
+
+    table, model = _forest(spark, data_dir, num_trees, max_depth)
+    return T.tree_attributions(table, model, FEATURES)
+
+
 def save_scoring_model(spark: SparkSession, data_dir: str, path: str) -> str:
     """Fit the logistic pipeline (its assembler holds the feature list) and save it."""
     _, model, _, _ = _logistic(spark, data_dir)
