@@ -177,9 +177,10 @@ def top_two_counts(long_df: DataFrame) -> DataFrame:
     return distinct.join(agg, "column", "left")
 
 
-def frequency_ratio(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Top count, second count and their ratio per column (null with < 2 distinct values)."""
-    stats = top_two_counts(wide_to_long(df, None, columns, "long"))
+def frequency_ratio(df: DataFrame, columns: Sequence[str], value_type: str = "long") -> DataFrame:
+    """Top count, second count and their ratio per column (null with < 2 distinct values).
+    Values are compared after a cast to ``value_type``; "string" profiles columns of any type."""
+    stats = top_two_counts(wide_to_long(df, None, columns, value_type))
     names = column_names_frame(df, columns)
     out = names.join(stats, "column", "left")
     return out.select(
@@ -190,9 +191,10 @@ def frequency_ratio(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def near_zero_variance(df: DataFrame, columns: Sequence[str], max_ratio: float = 19.0) -> DataFrame:
+def near_zero_variance(df: DataFrame, columns: Sequence[str], max_ratio: float = 19.0,
+                       value_type: str = "long") -> DataFrame:
     """Keep a column when its top-to-second frequency ratio is at most ``max_ratio``."""
-    fr = frequency_ratio(df, columns)
+    fr = frequency_ratio(df, columns, value_type)
     return fr.select("column", "ratio", F.coalesce(F.col("ratio") <= F.lit(max_ratio), F.lit(False)).alias("kept"))
 
 

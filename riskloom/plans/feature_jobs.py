@@ -162,6 +162,21 @@ def comorbidity_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.comorbidity_flags_long(_index_rows(spark, data_dir))
 
 
+def build_comorbidity_table(spark: SparkSession, data_dir: str, max_ratio: float = 19.0) -> DataFrame:
+    """The comorbidity table: every column of the current index visits plus the 59 group
+    flags, after the near-zero-variance rule has dropped every column, raw ones included,
+    with fewer than two values or a top-to-second value ratio above ``max_ratio``. The rule
+    is one profiling job over all columns at once; the table is written and read back."""
+    from riskloom.operators import profile
+
+    table = rules.with_comorbidity_flags(_index_rows(spark, data_dir))
+    candidates = [c for c in table.columns if c not in (P.KEY, P.EVENT, P.EXPORTED_AT)]
+    kept = {r["column"] for r in profile.near_zero_variance(table, candidates, max_ratio, "string").collect() if r["kept"]}
+    path = f"{run_folder(spark, 'comorbidity-table')}/table"
+    table.select(P.KEY, *[c for c in candidates if c in kept]).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def severity_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nine severity classes per patient."""
     return rules.severity_classes(_index_rows(spark, data_dir))
