@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -105,18 +105,87 @@ SCORED_SCHEMA = T.StructType(
 )
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+# Session setting naming the format of the data folder's tables: "parquet" (the default) or
+# "csv" (header CSV files, as registry systems export them).
+INPUT_FORMAT_KEY = "riskloom.input.format"
+
+
+def input_format(spark: SparkSession) -> str:
+    return (spark.conf.get(INPUT_FORMAT_KEY, "parquet") or "parquet").strip().lower()
+
+
+def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
+    return f"{data_dir.rstrip('/')}/{name}.{fmt}"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read one Parquet table of the data folder, with an explicit schema when given."""
+    """Read one table of the data folder in the session's input format, with an explicit
+    schema when given."""
+    fmt = input_format(spark)
+    if fmt == "csv":
+        return read_csv_table(spark, table_path(data_dir, name, "csv"), schema)
+    if fmt != "parquet":
+        raise ValueError(f"unsupported input format {fmt!r}; use 'parquet' or 'csv'")
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(data_dir, name))
 
 
+def _from_text(c: Column, data_type: T.DataType) -> Column:
+    """A text value cast to ``data_type``; unparsable text becomes null. Whole numbers written
+    with a decimal part ("1.0") are accepted for integer columns."""
+    if isinstance(data_type, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
+        d = c.try_cast("double")
+        return F.when(d == F.floor(d), d.cast(data_type))
+    return c.try_cast(data_type)
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None = None,
+                   key: str = P.KEY) -> DataFrame:
+    """Read header CSV (a file or a folder of parts) and type it by column name.
+
+    Every field is read as text, so no pass over the data is spent inferring types, and a
+    column order that differs from the schema is harmless. With a schema, its columns come out
+    in its order and types, absent ones as nulls. Without one, ``key`` becomes a long and every
+    other column a double (the layout of the code-count table). Quoted fields follow RFC 4180
+    (a quote inside a quoted field is doubled); an empty field is null.
+    """
+    raw = (spark.read.option("header", True).option("escape", '"').option("mode", "PERMISSIVE")
+           .csv(path))
+    if schema is None:
+        return raw.select(*[_from_text(F.col(f"`{c}`"), T.LongType() if c == key else T.DoubleType()).alias(c)
+                            for c in raw.columns])
+    return typed_from_text(raw, schema)
+
+
+def write_csv_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a job's result as header CSV parts under ``path`` (one part per task, no merge
+    into one file), in the text layout ``read_csv_table`` reads back exactly: quotes doubled,
+    surrounding spaces kept, timestamps to the microsecond."""
+    writer = (df.write.mode("overwrite").option("header", True).option("escape", '"')
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+              .option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS"))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.csv(path)
+
+
+def text_schema(schema: T.StructType) -> T.StructType:
+    """The same column names with every column as text (the read schema of CSV files)."""
+    return T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+
+
+def typed_from_text(raw: DataFrame, schema: T.StructType) -> DataFrame:
+    """Text columns cast to ``schema`` by name, in its order; absent columns are nulls."""
+    present = set(raw.columns)
+    out = []
+    for field in schema.fields:
+        c = F.col(f"`{field.name}`") if field.name in present else F.lit(None).cast("string")
+        out.append(_from_text(c, field.dataType).alias(field.name))
+    return raw.select(*out)
+
+
 def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw registry export, read with the fixed schema."""
     return read_table(spark, data_dir, "registry_export", REGISTRY_SCHEMA)

@@ -21,18 +21,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom import presets as P
-from riskloom.sources.registry import REGISTRY_SCHEMA
+from riskloom.sources.registry import REGISTRY_SCHEMA, input_format, text_schema, typed_from_text
 
 LATE_AFTER_DAYS = 180
 
 
 def read_landing(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The export files in ``landing_dir`` as a stream, with the fixed export schema."""
-    return (
-        spark.readStream.schema(REGISTRY_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landing_dir)
-    )
+    """The export files in ``landing_dir`` as a stream, with the fixed export schema.
+
+    Files are Parquet, or header CSV when the session's input format is "csv"; a CSV file
+    whose header names other columns than the export's fails the stream rather than being
+    read by position."""
+    reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
+    if input_format(spark) == "csv":
+        raw = (reader.schema(text_schema(REGISTRY_SCHEMA)).option("header", True).option("enforceSchema", False)
+               .option("escape", '"').csv(landing_dir))
+        return typed_from_text(raw, REGISTRY_SCHEMA)
+    return reader.schema(REGISTRY_SCHEMA).parquet(landing_dir)
 
 
 def _write_batch_partition(df: DataFrame, sink_dir: str, batch_id: int) -> None:
