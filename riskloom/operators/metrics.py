@@ -163,9 +163,9 @@ def _auc_terms(pts: DataFrame) -> tuple[Column, Column]:
     tp, fp = F.col("pos_cum"), F.col("neg_cum")
     tp0, fp0 = tp - F.col("pos"), fp - F.col("neg")
     roc = F.col("pos") * (N_ - fp + F.col("neg") * 0.5)
-    prec = tp / (tp + fp)
-    prec0 = F.when(tp0 + fp0 == 0, F.lit(1.0)).otherwise(tp0 / (tp0 + fp0))
-    pr = (tp - tp0) / P_ * (prec + prec0) / 2.0
+    prec = F.try_divide(tp, tp + fp)
+    prec0 = F.when(tp0 + fp0 == 0, F.lit(1.0)).otherwise(F.try_divide(tp0, tp0 + fp0))
+    pr = F.try_divide(tp - tp0, P_) * (prec + prec0) / 2.0
     return roc, pr
 
 
@@ -191,7 +191,7 @@ def pr_curve(df: DataFrame, group: Sequence[str] = GROUP) -> DataFrame:
     precision 1) anchor with a null threshold."""
     pts = score_points(df, group)
     tp, fp = F.col("pos_cum"), F.col("neg_cum")
-    curve = pts.select(*group, F.col("score").alias("threshold"), (tp / (tp + fp)).alias("precision"),
+    curve = pts.select(*group, F.col("score").alias("threshold"), F.try_divide(tp, tp + fp).alias("precision"),
                        F.try_divide(tp, F.col("P")).alias("recall"))
     anchor = df.select(*group).distinct().select(*group, F.lit(None).cast("double").alias("threshold"),
                                                  F.lit(1.0).alias("precision"), F.lit(0.0).alias("recall"))
