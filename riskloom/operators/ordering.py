@@ -52,10 +52,18 @@ def running_totals(
     first = F.col(order_cols[0]).cast("double")
     key = -first if descending else first
     cut_groups = list(group_cols) if range_group_cols is None else list(range_group_cols)
-    ranged = _range_index(df, cut_groups, key, n_ranges)
-    part = list(group_cols) + ["_range"]
+    # groups are keyed by a struct of their columns, which is never null and compares null
+    # fields as equal, so rows whose group holds a null are ranked like any other group
+    keyed = df
+    if group_cols:
+        keyed = keyed.withColumn("_gk", F.struct(*[F.col(c) for c in group_cols]))
+    if cut_groups:
+        keyed = keyed.withColumn("_cgk", F.struct(*[F.col(c) for c in cut_groups]))
+    gk = ["_gk"] if group_cols else []
+    ranged = _range_index(keyed, ["_cgk"] if cut_groups else [], key, n_ranges)
+    part = gk + ["_range"]
     sums = ranged.groupBy(*part).agg(*[F.sum(c).alias(f"_rs_{c}") for c in sum_cols])
-    w_ranges = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    w_ranges = Window.partitionBy(*gk).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.select(
         *part, *[F.coalesce(F.sum(f"_rs_{c}").over(w_ranges), F.lit(0)).alias(f"_off_{c}") for c in sum_cols]
     )
