@@ -175,22 +175,22 @@ def gam_term_types(df: DataFrame, features: Sequence[str], max_levels: int = 10)
     return per.select(F.col("column").alias("feature"), F.col("distinct").cast("long"), term.alias("term"))
 
 
-def decile_bins(df: DataFrame, features: Sequence[str], n_bins: int = 10) -> DataFrame:
-    """Long (key, feature, bin) with bin = 1 + number of interpolated quantile cuts below the
-    value (a value on a cut goes to the lower bin)."""
-    long = numeric_long(df, features)
+def decile_bins(df: DataFrame, features: Sequence[str], n_bins: int = 10, carry: Sequence[str] = ()) -> DataFrame:
+    """Long (key, carry..., feature, bin) with bin = 1 + number of interpolated quantile cuts
+    below the value (a value on a cut goes to the lower bin)."""
+    long = numeric_long(df, features, carry=carry)
     probs = [i / n_bins for i in range(1, n_bins)]
     cuts = exact_percentiles(long, ["column"], "value", probs)
     arr = cuts.groupBy("column").agg(F.array_sort(F.collect_list(F.struct("p", "value"))).alias("_c"))
     arr = arr.select("column", F.transform("_c", lambda s: s["value"]).alias("_cuts"))
     j = long.join(F.broadcast(arr), "column", "left")
     b = F.size(F.filter("_cuts", lambda c: c < F.col("value"))) + 1
-    return j.select(P.KEY, F.col("column").alias("feature"), F.when(F.col("value").isNotNull(), b).alias("bin"))
+    return j.select(P.KEY, *carry, F.col("column").alias("feature"), F.when(F.col("value").isNotNull(), b).alias("bin"))
 
 
 def mutual_information(df: DataFrame, features: Sequence[str], label: str, n_bins: int = 10) -> DataFrame:
     """Binned mutual information (nats) of each feature with the label, ranked."""
-    bins = decile_bins(df, features, n_bins).join(df.select(P.KEY, F.col(label).alias("_y")), P.KEY)
+    bins = decile_bins(df.withColumn("_y", F.col(label)), features, n_bins, carry=["_y"])
     cells = bins.groupBy("feature", "bin", "_y").agg(F.count(F.lit(1)).alias("n_by"))
     wf = Window.partitionBy("feature")
     cells = cells.select(

@@ -145,10 +145,12 @@ def column_stats(long_df: DataFrame, median: bool = True) -> DataFrame:
     return stats
 
 
-def numeric_long(df: DataFrame, columns: Sequence[str], text: bool = False) -> DataFrame:
-    """(key, column, value) with numbers parsed from text (``text``) and NaN as null."""
+def numeric_long(df: DataFrame, columns: Sequence[str], text: bool = False, carry: Sequence[str] = ()) -> DataFrame:
+    """(key, carry..., column, value) with numbers parsed from text (``text``) and NaN as null.
+    ``carry`` columns ride along on every long row, so nothing has to be joined back by key."""
     conv = [(to_number(F.col(c)) if text else nan_to_null(F.col(c).cast("double"))).alias(c) for c in columns]
-    return df.select(P.KEY, *conv).unpivot([P.KEY], list(columns), "column", "value")
+    ids = [P.KEY, *carry]
+    return df.select(*ids, *conv).unpivot(ids, list(columns), "column", "value")
 
 
 def impute_median_mean(df: DataFrame, columns: Sequence[str]) -> DataFrame:
