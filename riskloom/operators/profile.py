@@ -219,25 +219,19 @@ def detect_categorical(df: DataFrame, columns: Sequence[str], hints: Sequence[st
                        max_share_std: float = 0.3) -> DataFrame:
     """Categorical when text; or a numeric column with exactly two values; or 2..``max_levels``
     values and a name hint or an even spread (sample std of value shares below the limit)."""
-    text_cols = [f.name for f in df.schema.fields if f.name in columns and isinstance(f.dataType, T.StringType)]
-    num_cols = [c for c in columns if c not in set(text_cols)]
-    parts = []
-    if num_cols:
-        cast = df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in num_cols])
-        parts.append(wide_to_long(cast, None, num_cols, "string"))
-    if text_cols:
-        parts.append(wide_to_long(df, None, text_cols, "string"))
-    long = parts[0]
-    for other in parts[1:]:
-        long = long.unionByName(other)
-    counts = value_counts(long)
+    text_cols = {f.name for f in df.schema.fields if f.name in columns and isinstance(f.dataType, T.StringType)}
+    # one projection renders every column as text (numbers through double, NaN as null), so
+    # the rows are unpivoted and counted in a single pass
+    as_text = df.select(*[(F.col(c) if c in text_cols else nan_to_null(F.col(c).cast("double"))).cast("string").alias(c)
+                          for c in columns])
+    counts = value_counts(wide_to_long(as_text, None, list(columns), "string"))
     per_col = counts.groupBy("column").agg(
         F.count(F.lit(1)).alias("k"),
         F.stddev_samp("n").alias("_sd"),
         F.sum("n").alias("_total"),
     )
     kinds = df.sparkSession.createDataFrame(
-        [(c, c in set(text_cols), any(h in c.lower() for h in hints)) for c in columns],
+        [(c, c in text_cols, any(h in c.lower() for h in hints)) for c in columns],
         "column string, is_text boolean, hinted boolean",
     )
     out = kinds.join(per_col, "column", "left")
