@@ -15,13 +15,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.text import map_batches, window_hashes, word_hashes, words
 from riskloom.session import ship_library
 
-_PAIRS = "spread long, gram long, doc_id long, sure boolean"
+_PAIRS = "gram long, doc_id long, sure boolean"
 
 
 def level_lengths(window_words: int) -> list[int]:
@@ -77,8 +78,8 @@ def _pairs(ids: list, grams: list[np.ndarray], keep_first: bool) -> pa.RecordBat
         sure = later | (start & (np.bincount(group, weights=later) > 0)[group]) if len(gram) else later
     one, two = np.flatnonzero(start), np.flatnonzero(sure)
     return pa.record_batch(
-        [np.r_[gram[one], doc[two] * 31 + gram[two]], np.r_[gram[one], gram[two]], np.r_[doc[one], doc[two]],
-         np.r_[np.zeros(len(one), bool), np.ones(len(two), bool)]], names=["spread", "gram", "doc_id", "sure"])
+        [np.r_[gram[one], gram[two]], np.r_[doc[one], doc[two]], np.r_[np.zeros(len(one), bool), np.ones(len(two), bool)]],
+        names=["gram", "doc_id", "sure"])
 
 
 def _shared(keep_first: bool):
@@ -116,7 +117,9 @@ def _shared(keep_first: bool):
 
 def _known(pairs: DataFrame, keep_first: bool) -> DataFrame:
     """(id, known): per document the distinct windows that ``_shared`` reports."""
-    return (pairs.repartition("spread").sortWithinPartitions("sure", "gram", "doc_id")
+    # settled pairs need no meeting place and are spread evenly
+    place = F.when(F.col("sure"), F.xxhash64("gram", "doc_id")).otherwise(F.col("gram"))
+    return (pairs.repartition(place).sortWithinPartitions("sure", "gram", "doc_id")
             .mapInArrow(_shared(keep_first), "doc_id long, gram long")
             .groupBy(F.col("doc_id").alias("id")).agg(F.collect_list("gram").alias("known")))
 
@@ -148,12 +151,14 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = 13) -> Da
         last = level == len(lengths) - 1
 
         def next_level(batch: pa.RecordBatch, level=level, last=last) -> pa.RecordBatch:
+            batch = batch.filter(pc.is_valid(batch.column("known")))
             column = batch.column("known")
             grams = [_candidates(word_hashes(words(t)), _array(column, i), level, lengths)
                      for i, t in enumerate(batch.column("text").to_pylist())]
             return _pairs(batch.column("doc_id").to_pylist(), grams, not last)
 
-        joined = texts.join(known, F.col("doc_id") == F.col("id")).select("doc_id", "text", "known")
+        # a left join here as at the end, so that Spark shuffles the texts once for all levels
+        joined = texts.join(known, F.col("doc_id") == F.col("id"), "left").select("doc_id", "text", "known")
         known = _known(map_batches(joined, next_level, _PAIRS), not last)
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
