@@ -72,13 +72,13 @@ def map_batches(df: DataFrame, convert: Callable[[pa.RecordBatch], pa.RecordBatc
     return df.mapInArrow(run, schema)
 
 
-def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, most_bytes: int = MAX_BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:
     """Consecutive slices of a batch whose texts and binaries stay under the size limit."""
     lengths = np.zeros(batch.num_rows, dtype=np.int64)
     for column in batch.columns:
         if pa.types.is_string(column.type) or pa.types.is_binary(column.type):
             lengths += pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
-    part = np.cumsum(lengths) // MAX_BYTES_AT_ONCE
+    part = np.cumsum(lengths) // most_bytes
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
     for a, b in zip(cuts, cuts[1:]):
         if b > a:

@@ -12,7 +12,10 @@ finished, so lost executors leave unused files but no wrong ones.
 
 from __future__ import annotations
 
+import functools
 import os
+import string
+import unicodedata
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -28,34 +31,87 @@ from riskloom.llm.text import slices
 from riskloom.session import run_folder, ship_library
 
 NULL_ID = -(2**63)
-CACHED_WORDS = 400_000
+CACHED_WORDS = 150_000
+TEXT_AT_ONCE = 2_000_000
+# byte-level vocabularies spell printable Latin-1 bytes as themselves and the others from U+0100 on
+_OTHER_BYTES = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate(_OTHER_BYTES)}
+
+
+class RecentWords:
+    """A dictionary that forgets what was not asked for since it was last full."""
+
+    def __init__(self):
+        self.new: dict = {}
+        self.old: dict = {}
+
+    def age(self) -> None:
+        if len(self.new) > CACHED_WORDS:
+            self.old, self.new = self.new, {}
+
+    def missing(self, words: set) -> list:
+        """The words that are not known; the others are kept for longer."""
+        unknown = []
+        for word in words.difference(self.new):
+            found = self.old.get(word)
+            if found is None:
+                unknown.append(word)
+            else:
+                self.new[word] = found
+        return unknown
 
 
 class WordEncoder:
     """Encodes texts word by word, remembering recent words.
 
-    Valid for tokenizers that drop white space, where no token spans two words: the ids of a text are
-    those of its words in order. The memory is emptied when full; that only costs time.
+    Valid for byte-level tokenizers that drop white space, fold case and split letters from punctuation: the ids of
+    a text are those of its words in order, and those of a word are those of its letters and of the
+    punctuation after them. What is forgotten is encoded again, so the memory only saves time.
     """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 2**16 else "<u4")
-        self.known: dict[str, bytes] = {}
+        self.words, self.parts = RecentWords(), RecentWords()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as bytes of ``self.type``."""
-        split = [[w.decode("utf-8") for w in (t or "").encode("utf-8").split()] for t in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        new = list({w for words in split for w in words if w not in self.known})
-        for at in range(0, len(new), 10_000):
-            some = new[at : at + 10_000]
-            for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, self.type).tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        split = [(t or "").encode("utf-8").split() for t in texts]
+        self.words.age()
+        self.parts.age()
+        pieces, letters_only = {}, set()
+        for word in self.words.missing({w for words in split for w in words}):
+            text = word.decode("utf-8")
+            letters = text.rstrip(string.punctuation)
+            # some letters turn into a letter and a mark, which would join the punctuation
+            folded = letters.lower() if letters.isascii() else "".join(c.lower() for c in unicodedata.normalize("NFC", letters))
+            if folded.isalpha():
+                pieces[word] = folded, text[len(letters):]
+                letters_only.add(folded)
+            else:
+                pieces[word] = text, ""
+        # letters need no splitting, so they go straight to the model, spelled in its byte alphabet
+        for part in self.parts.missing(letters_only):
+            spelled = part if part.isascii() else part.encode("utf-8").decode("latin-1").translate(BYTE_LETTERS)
+            self.parts.new[part] = np.array([t.id for t in self.tokenizer.model.tokenize(spelled)], self.type).tobytes()
+        new = self.parts.missing({p for pair in pieces.values() for p in pair if p not in letters_only})
+        for at in range(0, len(new), 5_000):
+            some = new[at : at + 5_000]
+            for part, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.parts.new[part] = np.array(found.ids, self.type).tobytes()
+        for word, (letters, rest) in pieces.items():
+            self.words.new[word] = self.parts.new[letters] + self.parts.new[rest]
+        known = self.words.new
+        return [b"".join([known[w] for w in words]) for words in split]
+
+
+@functools.lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> WordEncoder:
+    """One encoder per Python worker, which serves many tasks."""
+    return WordEncoder(tokenizer_json)
 
 
 def _create(folder: str, name: str):
@@ -84,13 +140,13 @@ def write_token_files(documents: DataFrame, tokenizer_json: str, end_id: int, fo
     shared = spark.sparkContext.broadcast(tokenizer_json)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, name = WordEncoder(shared.value), uuid.uuid4().hex
+        encoder, name = _encoder(shared.value), uuid.uuid4().hex
         end = np.array([end_id], encoder.type).tobytes()
         width, position, rows = encoder.type.itemsize, 0, 0
         with _create(folder, f"{name}.bin") as ids, _create(folder, f"{name}.idx") as index, _create(folder, f"{name}.ids") as keys:
             index.write(np.zeros(1, "<i8").tobytes())
             for batch in batches:
-                for piece in slices(batch):
+                for piece in slices(batch, TEXT_AT_ONCE):
                     encoded = [e + end for e in encoder.encode(piece.column("text").to_pylist())]
                     ids.write(b"".join(encoded))
                     ends = position + np.cumsum([len(e) // width for e in encoded])
