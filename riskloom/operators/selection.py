@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import PCA, StandardScaler
 from pyspark.ml import Pipeline
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom import presets as P
@@ -78,11 +78,25 @@ def summarize_folds(per_fold: DataFrame, group: Sequence[str]) -> DataFrame:
     return per_fold.groupBy(*group, "metric").agg(F.avg("value").alias("mean"), F.stddev_pop("value").alias("std"))
 
 
+def completed(results: Sequence) -> list:
+    """The results of parallel tasks; the first failure is raised, so no mean is taken over fewer folds
+    or members than asked."""
+    for r in results:
+        if isinstance(r, Exception):
+            raise r
+    return list(results)
+
+
+def full_mean(k: int) -> Column:
+    """Mean fold ROC AUC, null unless all ``k`` folds have one, so that such a candidate ranks last."""
+    return F.when(F.count("roc_auc") == k, F.avg("roc_auc"))
+
+
 def cross_validate(table: DataFrame, fit: FitFn, k: int = 5, label: str = "label") -> DataFrame:
     """Per-fold metrics and their mean and population std, as (fold, metric, value) rows with
     fold '0'..'k-1', 'mean' and 'std'."""
     folded = with_folds(table, label, k)
-    scored = union_all([s for s in run_parallel(cross_validated_scores(folded, fit, k, label)) if isinstance(s, DataFrame)])
+    scored = union_all(completed(run_parallel(cross_validated_scores(folded, fit, k, label))))
     per_fold = fold_metrics(scored.withColumn("_g", F.lit(1)), ["_g"])
     summary = summarize_folds(per_fold, ["_g"])
     folds = per_fold.select(F.col("fold").cast("string").alias("fold"), "metric", "value")
@@ -101,7 +115,7 @@ def grid_search(table: DataFrame, candidates: dict[str, FitFn], k: int = 5, labe
         tasks += cross_validated_scores(folded, fit, k, label, tag={"candidate": name})
     scored = union_all([s for s in run_parallel(tasks) if isinstance(s, DataFrame)])
     per_fold = MT.curve_areas(scored, ["candidate", "fold"])
-    summary = per_fold.groupBy("candidate").agg(F.avg("roc_auc").alias("mean_auc"), F.stddev_pop("roc_auc").alias("std_auc"))
+    summary = per_fold.groupBy("candidate").agg(full_mean(k).alias("mean_auc"), F.stddev_pop("roc_auc").alias("std_auc"))
     w = Window.orderBy(F.col("mean_auc").desc_nulls_last(), F.col("candidate"))
     return summary.select("candidate", "mean_auc", "std_auc", F.row_number().over(w).cast("int").alias("rank"))
 
@@ -127,8 +141,7 @@ def fit_bagging(table: DataFrame, features: Sequence[str], fit_member: Callable[
             in_bag = weighted.agg(F.sum("weight")).first()[0]
             return model, (m, float(in_bag or 0), int(acc["n"]), acc["a"])
         return run
-    results = run_parallel([task(m) for m in range(1, members + 1)])
-    ok = [r for r in results if not isinstance(r, Exception)]
+    ok = completed(run_parallel([task(m) for m in range(1, members + 1)]))
     report = table.sparkSession.createDataFrame(
         [r[1] for r in ok], "member int, in_bag_weight double, oob_rows long, oob_accuracy double"
     )
@@ -199,11 +212,12 @@ def permutation_importance(model: PipelineModel, rows: DataFrame, features: Sequ
 
 
 def importance_significance(imp: DataFrame, top_n: int = 20) -> DataFrame:
-    """Top features by mean importance, flagged when the mean exceeds its standard deviation."""
+    """Top features by mean importance, flagged when zero lies outside mean ± standard
+    deviation."""
     top = imp.orderBy(F.col("importance_mean").desc(), F.col("feature")).limit(top_n)
     w = Window.orderBy(F.col("importance_mean").desc(), F.col("feature"))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "feature", "importance_mean", "importance_std",
-                      (F.col("importance_mean") > F.col("importance_std")).alias("significant"))
+                      (F.abs("importance_mean") > F.col("importance_std")).alias("significant"))
 
 
 # ------------------------------------------------------------------------- forward selection
@@ -238,7 +252,7 @@ def _search_folded(folded: DataFrame, candidates: dict[str, FitFn], k: int, labe
         tasks += cross_validated_scores(folded, fit, k, label, tag={"candidate": name})
     scored = union_all([s for s in run_parallel(tasks) if isinstance(s, DataFrame)])
     per_fold = MT.curve_areas(scored, ["candidate", "fold"])
-    summary = per_fold.groupBy("candidate").agg(F.avg("roc_auc").alias("mean_auc"))
+    summary = per_fold.groupBy("candidate").agg(full_mean(k).alias("mean_auc"))
     w = Window.orderBy(F.col("mean_auc").desc_nulls_last(), F.col("candidate"))
     return summary.select("candidate", "mean_auc", F.row_number().over(w).cast("int").alias("rank"))
 

@@ -11,7 +11,7 @@ from riskloom import presets as P
 from riskloom.functions.random import uniform
 from riskloom.operators import rules, transform
 from riskloom.plans.profile_jobs import code_columns
-from riskloom.session import run_folder
+from riskloom.session import materialize, run_folder
 from riskloom.sources import registry as R
 
 
@@ -254,10 +254,11 @@ def dummy_names(column: str, levels) -> dict:
     return out
 
 
-def feature_table(export: DataFrame, labels: DataFrame, max_ratio: float = 19.0) -> DataFrame:
+def feature_table(export: DataFrame, labels: DataFrame, codes: DataFrame | None = None, max_ratio: float = 19.0) -> DataFrame:
     """Export -> model-ready table: eligible index visits, unit fix, ICU flag, imputation plan,
     selected columns with strings encoded, comorbidity flags that pass the near-zero-variance
-    rule, constant columns dropped, and the four labels (missing -> 0)."""
+    rule, external code counts (missing -> 0), constant columns dropped, and the four labels
+    (missing -> 0)."""
     from riskloom.operators import cohort, profile
 
     idx = cohort.eligible_index_rows(export, [c for c in export.columns if c not in (P.KEY, P.EVENT, P.EXPORTED_AT)])
@@ -265,7 +266,7 @@ def feature_table(export: DataFrame, labels: DataFrame, max_ratio: float = 19.0)
     idx = idx.withColumn(P.ICU_DATE, F.col(P.ICU_DATE).isNotNull().cast("int"))
     clean = transform.impute_plan(idx)
     selected = [c for c in P.FEATURE_COLUMNS if c in clean.columns]
-    table = clean.select(*selected)
+    table = materialize(clean.select(*selected))  # every text column below asks it for its levels
     text_cols = [c for c, t in table.dtypes if t == "string"]
     for c in text_cols:
         levels = transform.sorted_levels(table, c)
@@ -281,6 +282,9 @@ def feature_table(export: DataFrame, labels: DataFrame, max_ratio: float = 19.0)
     flag_cols = [c for c in flags.columns if c != P.KEY]
     keep = [r["column"] for r in profile.near_zero_variance(flags, flag_cols, max_ratio).collect() if r["kept"]]
     table = table.join(flags.select(P.KEY, *keep), P.KEY, "left")
+    if codes is not None:
+        counted = [c for c in codes.columns if c != P.KEY and c not in P.EXCLUDED_CODES]
+        table = table.join(codes.select(P.KEY, *counted).dropDuplicates([P.KEY]), P.KEY, "left").fillna(0, counted)
     numeric = [c for c in table.columns if c != P.KEY]
     constants = [r["column"] for r in profile.constant_columns(table, numeric).collect() if r["dropped"]]
     table = table.drop(*constants)
@@ -290,5 +294,5 @@ def feature_table(export: DataFrame, labels: DataFrame, max_ratio: float = 19.0)
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the model-ready feature table and return it read back."""
     path = f"{run_folder(spark, 'feature-table')}/table"
-    feature_table(R.read_export(spark, data_dir), R.read_labels(spark, data_dir)).write.mode("overwrite").parquet(path)
+    feature_table(R.read_export(spark, data_dir), R.read_labels(spark, data_dir), R.read_code_features(spark, data_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -53,6 +53,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="riskloom-")
         spark.conf.set("spark.checkpoint.dir", configured)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -81,8 +83,8 @@ def ship_library(spark: SparkSession) -> None:
 
     When the package is installed in the interpreter's site-packages it is assumed to be
     installed on the executors too, as a cluster deployment does. Otherwise (a checkout
-    run locally) the package is zipped once per session into the shared folder and added with
-    ``addPyFile``, which Spark distributes to every worker.
+    run in place) the package is zipped once per session and added with ``addPyFile``: Spark serves
+    the archive from the driver to every worker, whatever storage the shared folder is on.
     """
     import os
     import sys
@@ -95,12 +97,7 @@ def ship_library(spark: SparkSession) -> None:
     if "site-packages" in pkg_dir or "dist-packages" in pkg_dir or pkg_dir.startswith(sys.prefix + os.sep + "lib"):
         _SHIPPED.add(id(sc))
         return
-    root = checkpoint_root(spark)
-    if "://" in root and not root.startswith("file:"):
-        _SHIPPED.add(id(sc))
-        return
-    target_dir = root.replace("file:", "") + f"/riskloom-lib-{uuid.uuid4().hex[:8]}"
-    os.makedirs(target_dir, exist_ok=True)
+    target_dir = tempfile.mkdtemp(prefix="riskloom-lib-")
     archive = f"{target_dir}/riskloom.zip"
     base = os.path.dirname(pkg_dir)
     with zipfile.ZipFile(archive, "w") as zf:

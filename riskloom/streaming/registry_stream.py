@@ -87,52 +87,42 @@ def read_current_visits(spark: SparkSession, sink_dir: str) -> DataFrame:
 # ------------------------------------------------------------------------------- site arrivals
 
 def start_site_arrivals(spark: SparkSession, landing_dir: str, checkpoint_dir: str, sink_dir: str,
-                        max_files_per_trigger: int = 1, available_now: bool = True,
-                        late_after_days: int = LATE_AFTER_DAYS) -> StreamingQuery:
+                        max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
     """Start the arrivals stream.
 
-    Each micro-batch records the earliest index-visit export per patient it contains, and
-    per (site, export day, patient) its rows and late rows. A row is late when it was exported
-    more than ``late_after_days`` after the earliest index-visit export of its patient seen up
-    to and including its batch; with a source delivered in export-time order (as the export is)
-    that is the earliest index export overall.
+    Each micro-batch records the earliest index-visit export per patient it contains and the rows
+    per (site, patient, export time). Lateness is decided when the result is read, so files may
+    land in any order and no batch reads an earlier one again.
     """
     stream = read_landing(spark, landing_dir, max_files_per_trigger).select(P.KEY, P.EVENT, P.EXPORTED_AT, P.SITE)
     index_dir, counts_dir = f"{sink_dir}/first_index", f"{sink_dir}/counts"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
         here = batch.filter(F.col(P.EVENT) == P.INDEX_EVENT).groupBy(P.KEY).agg(F.min(P.EXPORTED_AT).alias("first_index"))
         _write_batch_partition(here, index_dir, batch_id)
-        seen = session.read.parquet(index_dir).filter(F.col("batch_id") <= batch_id)
-        first = seen.groupBy(P.KEY).agg(F.min("first_index").alias("first_index"))
-        late = F.coalesce(
-            F.col(P.EXPORTED_AT) > F.col("first_index") + F.make_dt_interval(F.lit(late_after_days)), F.lit(False)
-        )
-        rows = batch.join(first, P.KEY, "left").select(
-            P.SITE, F.to_date(P.EXPORTED_AT).alias("export_day"), P.KEY, late.cast("long").alias("late")
-        )
-        counts = rows.groupBy(P.SITE, "export_day", P.KEY).agg(F.count(F.lit(1)).alias("rows"), F.sum("late").alias("late_rows"))
+        counts = batch.groupBy(P.SITE, P.KEY, P.EXPORTED_AT).agg(F.count(F.lit(1)).alias("rows"))
         _write_batch_partition(counts, counts_dir, batch_id)
 
     return _start(stream, sink, checkpoint_dir, "append", available_now)
 
 
-def read_site_arrivals(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """Rows, distinct patients and late rows per (site, export day) over all micro-batches."""
+def read_site_arrivals(spark: SparkSession, sink_dir: str, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Rows, distinct patients and late rows per (site, export day) over all micro-batches. A row is
+    late when it was exported more than ``late_after_days`` after the earliest index-visit export of
+    its patient."""
     counts = spark.read.parquet(f"{sink_dir}/counts")
-    return counts.groupBy(P.SITE, "export_day").agg(
+    first = spark.read.parquet(f"{sink_dir}/first_index").groupBy(P.KEY).agg(F.min("first_index").alias("first_index"))
+    late = F.col(P.EXPORTED_AT) > F.col("first_index") + F.make_dt_interval(F.lit(late_after_days))
+    return counts.join(first, P.KEY, "left").groupBy(P.SITE, F.to_date(P.EXPORTED_AT).alias("export_day")).agg(
         F.sum("rows").cast("long").alias("rows"),
         F.count_distinct(P.KEY).alias("patients"),
-        F.sum("late_rows").cast("long").alias("late_rows"),
+        F.sum(F.when(late, F.col("rows")).otherwise(0)).cast("long").alias("late_rows"),
     )
 
 
-def run_to_completion(query: StreamingQuery, timeout_s: int = 600) -> None:
-    """Wait for an available-now query to drain its input, surfacing any failure."""
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
+def run_to_completion(query: StreamingQuery) -> None:
+    """Wait until an available-now query has drained its input, surfacing any failure."""
+    query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
