@@ -78,11 +78,13 @@ class ToxicityModel:
         """One Adagrad step on the logistic loss; only the words at each filter's maximum get a gradient."""
         if not hasattr(self, "sums"):
             self.sums = {k: np.full(v.shape, 1e-3) for k, v in self._parameters().items()}
-        self._prepare()
+        used, places_used = np.unique(np.concatenate(ids), return_inverse=True)
+        self._prepare(used)  # of a large vocabulary, a step needs only the words in its texts
+        local = np.split(places_used, np.cumsum([len(i) for i in ids])[:-1])
         grads = {k: np.zeros(v.shape) for k, v in self._parameters().items() if k != "table"}
         rows, values = [], []
-        for words_, label in zip(ids, labels):
-            peaks, places = self._responses(words_)
+        for words_, numbers, label in zip(ids, local, labels):
+            peaks, places = self._responses(numbers)
             pooled = np.maximum(peaks, 0)
             error = 1 / (1 + np.exp(-(pooled @ self.weights + self.bias))) - label
             grads["weights"] += error * pooled
@@ -119,9 +121,10 @@ class ToxicityModel:
         else:
             getattr(self, name)[...] += change
 
-    def _prepare(self) -> None:
-        """Response of every word at every place of every filter."""
-        self.parts = [[(self.table @ f[k]).astype(np.float32) for k in range(len(f))] for f in self.filters]
+    def _prepare(self, some: np.ndarray | slice = slice(None)) -> None:
+        """Response of every word, or of ``some``, at every place of every filter."""
+        table = self.table[some]
+        self.parts = [[(table @ f[k]).astype(np.float32) for k in range(len(f))] for f in self.filters]
 
     def _responses(self, ids: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         peaks, places, count = [], [], len(ids) - max(WIDTHS) + 1
