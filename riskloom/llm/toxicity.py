@@ -36,16 +36,16 @@ class ToxicityModel:
         self.random = np.random.default_rng(seed)
         self.thresholds: dict[str | None, float] = {}
 
-    def _ids(self, text: str | None) -> np.ndarray:
+    def _ids(self, hashes: np.ndarray) -> np.ndarray:
         """Word numbers: 0 pads the end, 1 is any unknown word."""
-        hashes = _hashes(text)
         found = self.slots[hashes >> np.uint64(64 - TABLE_BITS)]
         ids = np.where(self.names[found] == hashes, found, 1)
         return np.r_[ids, np.zeros(max(WIDTHS) - 1, ids.dtype)] if len(ids) else np.zeros(max(WIDTHS), np.int32)
 
     def fit(self, texts: list[str | None], labels: np.ndarray) -> ToxicityModel:
         labels = np.asarray(labels, float)
-        sets = [np.unique(_hashes(t)) for t in texts]
+        hashes = [_hashes(t) for t in texts]
+        sets = [np.unique(h) for h in hashes]
         name, inverse = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_inverse=True)
         owner = np.repeat(labels, [len(s) for s in sets])
         seen, toxic = np.bincount(inverse, minlength=len(name)), np.bincount(inverse, owner, minlength=len(name))
@@ -66,7 +66,7 @@ class ToxicityModel:
             f[:, 0] += 1 / len(f)
         self.shift = np.zeros(len(WIDTHS) * FILTERS)
         self.weights, self.bias = np.full(len(self.shift), 0.1), float(np.log(base / (1 - base)))
-        ids = [self._ids(t) for t in texts]
+        ids = [self._ids(h) for h in hashes]
         for epoch in range(EPOCHS):
             rate = RATE * (1 - epoch / EPOCHS)
             for at in np.array_split(self.random.permutation(len(ids)), max(1, len(ids) // BATCH)):
@@ -81,23 +81,22 @@ class ToxicityModel:
         used, places_used = np.unique(np.concatenate(ids), return_inverse=True)
         self._prepare(used)  # of a large vocabulary, a step needs only the words in its texts
         local = np.split(places_used, np.cumsum([len(i) for i in ids])[:-1])
-        grads = {k: np.zeros(v.shape) for k, v in self._parameters().items() if k != "table"}
+        found = [self._responses(numbers) for numbers in local]
+        peaks = np.array([f[0] for f in found])
+        # the words under each filter's maximum, by text, place in the filter, and filter
+        held = np.array([[w[f[1] + k] for k in range(max(WIDTHS))] for w, f in zip(ids, found)])
+        pooled = np.maximum(peaks, 0)
+        error = 1 / (1 + np.exp(-(pooled @ self.weights + self.bias))) - labels
+        back = error[:, None] * self.weights * (peaks > 0)
+        grads = {"weights": error @ pooled, "bias": error.sum(), "shift": back.sum(axis=0)}
         rows, values = [], []
-        for words_, numbers, label in zip(ids, local, labels):
-            peaks, places = self._responses(numbers)
-            pooled = np.maximum(peaks, 0)
-            error = 1 / (1 + np.exp(-(pooled @ self.weights + self.bias))) - label
-            grads["weights"] += error * pooled
-            grads["bias"] += error
-            back = error * self.weights * (peaks > 0)
-            grads["shift"] += back
-            for n, width in enumerate(WIDTHS):
-                part = back[n * FILTERS : (n + 1) * FILTERS]
-                for k in range(width):
-                    at = words_[places[n] + k]
-                    grads[f"filter{n}"][k] += (self.table[at] * part[:, None]).T
-                    rows.append(at)
-                    values.append((self.filters[n][k] * part).T)
+        for n, width in enumerate(WIDTHS):
+            mine = slice(n * FILTERS, (n + 1) * FILTERS)
+            part = back[:, mine, None]
+            grads[f"filter{n}"] = np.array([(self.table[held[:, k, mine]] * part).sum(axis=0).T for k in range(width)])
+            for k in range(width):
+                rows.append(held[:, k, mine].ravel())
+                values.append((self.filters[n][k].T * part).reshape(-1, SIZE))
         for k, g in grads.items():
             g = g / len(ids) + (1e-3 * self.weights if k == "weights" else 0)
             self.sums[k] += g * g
@@ -126,18 +125,19 @@ class ToxicityModel:
         table = self.table[some]
         self.parts = [[(table @ f[k]).astype(np.float32) for k in range(len(f))] for f in self.filters]
 
-    def _responses(self, ids: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    def _responses(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Largest response of every filter and the place where it starts."""
         peaks, places, count = [], [], len(ids) - max(WIDTHS) + 1
         for n, width in enumerate(WIDTHS):
-            sums = self.parts[n][0][ids[:count]]
+            sums = self.parts[n][0].take(ids[:count], axis=0)
             for k in range(1, width):
-                sums = sums + self.parts[n][k][ids[k : k + count]]
+                sums += self.parts[n][k].take(ids[k : k + count], axis=0)
             places.append(sums.argmax(axis=0))
-            peaks.append(sums.max(axis=0))
-        return np.concatenate(peaks) + self.shift, places
+            peaks.append(sums[places[-1], np.arange(FILTERS)])
+        return np.concatenate(peaks) + self.shift, np.concatenate(places)
 
     def score(self, texts: list[str | None]) -> np.ndarray:
-        peaks = np.array([self._responses(self._ids(t))[0] for t in texts]).reshape(len(texts), -1)
+        peaks = np.array([self._responses(self._ids(_hashes(t)))[0] for t in texts]).reshape(len(texts), -1)
         return 1 / (1 + np.exp(-(np.maximum(peaks, 0) @ self.weights + self.bias)))
 
     def calibrate(self, scores: np.ndarray, labels: np.ndarray, languages: list[str | None]) -> None:
