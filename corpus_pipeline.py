@@ -8,7 +8,7 @@ it. Documents keep their columns up to the last stage, which returns what the to
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.decontamination import benchmark_leaks
@@ -18,30 +18,38 @@ from riskloom.llm.source_mixing import mixed_documents
 from riskloom.llm.token_files import tokenized_documents
 from riskloom.session import run_folder
 
+BROADCAST_ROWS = 1_000_000
 
-BROADCAST_IDS = 1_000_000
 
+def _row_key() -> Column:
+    """Rows are told apart by id and text, because an id may be missing or stand for several texts."""
+    return F.xxhash64("doc_id", "text")
 
-def _without(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """Documents whose id is not listed; those without an id stay unless null is listed. Up to a million
-    ids go to every task, which saves a shuffle of the texts; more are joined by a shuffle."""
-    folder = run_folder(documents.sparkSession, "rejected-ids")
-    ids.select(F.col("doc_id").alias("_gone")).distinct().write.parquet(folder)
+
+def _without(documents: DataFrame, rows: DataFrame) -> DataFrame:
+    """Documents whose row key is not listed in ``rows.doc_id``. Up to a million keys go to every task, which
+    saves a shuffle of the texts; more are joined by a shuffle."""
+    folder = run_folder(documents.sparkSession, "rejected-rows")
+    rows.select(F.col("doc_id").alias("_gone")).distinct().write.parquet(folder)
     gone = documents.sparkSession.read.parquet(folder)
-    gone = F.broadcast(gone) if gone.count() <= BROADCAST_IDS else gone
-    return documents.join(gone, F.col("doc_id").eqNullSafe(F.col("_gone")), "left_anti")
+    gone = F.broadcast(gone) if gone.count() <= BROADCAST_ROWS else gone
+    return documents.join(gone, _row_key() == gone["_gone"], "left_anti")
 
 
 def drop_low_quality(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return _without(documents, judge_quality(documents).filter("not kept"))
+    rows = documents.select(_row_key().alias("doc_id"), "text", "lang", "source")
+    return _without(documents, judge_quality(rows).filter("not kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of each group; of repeated rows, one."""
-    rest = _without(documents, near_duplicate_groups(documents).filter("not kept"))
+    groups = near_duplicate_groups(documents.select(_row_key().alias("doc_id"), "text")).select("doc_id", "component_id").distinct()
+    named = groups.join(documents.select(_row_key().alias("_row"), F.col("doc_id").alias("_id")).distinct(), F.col("doc_id") == F.col("_row"))
+    first = named.groupBy("component_id").agg(F.min(F.struct(F.col("_id").isNull(), "_id", "_row"))["_row"].alias("_first"))
+    rest = _without(documents, groups.join(first, F.col("doc_id") == F.col("_first"), "left_anti"))
     # only rows that repeat id and text are shuffled with their texts
-    keyed = rest.withColumn("_key", F.xxhash64("doc_id", "text"))
+    keyed = rest.withColumn("_key", _row_key())
     repeats = keyed.groupBy("_key").count().filter("count > 1").select("_key")
     once = keyed.join(repeats, "_key", "left_anti")
     return once.unionByName(keyed.join(repeats, "_key", "left_semi").dropDuplicates(["doc_id", "text"])).select(*rest.columns)
@@ -49,7 +57,8 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, data_dir: st
 
 def drop_benchmark_leaks(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no item of the table ``benchmark``."""
-    return _without(documents, benchmark_leaks(documents, spark.read.parquet(f"{data_dir}/benchmark.parquet")))
+    rows = documents.select(_row_key().alias("doc_id"), "text")
+    return _without(documents, benchmark_leaks(rows, spark.read.parquet(f"{data_dir}/benchmark.parquet")))
 
 
 def mix(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
