@@ -4,7 +4,8 @@ A window ordered over a whole group runs in one task per group, and the groups h
 target, a class, a column) are few and huge. ``running_totals`` therefore splits each group
 into ranges of the order key (cut at approximate quantiles, so ranges hold similar numbers of
 rows), sums each range, turns range sums into offsets on the small table of ranges, and
-finishes with a window per (group, range). The only per-group state is the list of cut points.
+finishes with a window per (group, range). The only per-group state is the list of cut points, which
+is sent to every task: rows never meet by group alone.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ def _range_index(df: DataFrame, group_cols: Sequence[str], key: Column, n_ranges
     keyed = df.withColumn("_okey", key)
     if group_cols:
         cuts = keyed.groupBy(*group_cols).agg(F.percentile_approx("_okey", probs, 10000).alias("_cuts"))
-        keyed = keyed.join(cuts, list(group_cols), "left")
+        keyed = keyed.join(F.broadcast(cuts), list(group_cols), "left")
     else:
         cuts = keyed.select(F.percentile_approx("_okey", probs, 10000)).scalar()
         keyed = keyed.withColumn("_cuts", cuts)
@@ -100,7 +101,7 @@ def exact_percentiles(
     dv = long_df.filter(F.col(value_col).isNotNull()).groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_cnt"))
     ranked = running_totals(dv, group_cols, [value_col], ["_cnt"], n_ranges=n_ranges)
     totals = dv.groupBy(*group_cols).agg(F.sum("_cnt").alias("_n"))
-    ranked = ranked.join(totals, list(group_cols), "left")
+    ranked = ranked.join(F.broadcast(totals), list(group_cols), "left")
     hits = []
     for p in probs:
         h = (F.col("_n") - 1).cast("double") * F.lit(float(p))

@@ -261,6 +261,35 @@ def encode_strings(df: DataFrame, columns: Sequence[str], max_levels: int = MAX_
     return out
 
 
+def encode_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(key, column, kind, level, value), one row per key and column of text or numbers.
+
+    A column with exactly two values is ``binary``: 0 for the value of the lowest key that has one, 1 for
+    the other, null for null. Any other column is ``one_hot``: ``level`` is the row's own value as text, null
+    being a level of its own and the last one, and ``value`` is 1, or 0 for the first level, which has
+    no indicator. Levels stay a table, so their number is not limited.
+    """
+    types = dict(df.dtypes)
+
+    def parts(c: str) -> Column:
+        if types[c] == "string":
+            number, text = F.lit(None).cast("double"), F.col(c)
+        else:
+            number = nan_to_null(F.col(c).cast("double"))
+            text = F.when(number == F.rint(number), number.cast("decimal(38,0)").cast("string")).otherwise(number.cast("string"))
+        return F.struct(number.alias("number"), text.alias("text")).alias(c)
+
+    long = df.select(P.KEY, *[parts(c) for c in columns]).unpivot([P.KEY], list(columns), "column", "v")
+    long = long.select(P.KEY, "column", "v.number", "v.text")
+    levels = long.filter("text is not null").groupBy("column", "number", "text").agg(F.min(P.KEY).alias("key"))
+    per_column = levels.groupBy("column").agg(
+        (F.count("*") == 2).alias("two"), F.min_by("text", "key").alias("zero"), F.min(F.struct("number", "text"))["text"].alias("first"))
+    two = F.coalesce("two", F.lit(False))
+    return long.join(F.broadcast(per_column), "column", "left").select(
+        P.KEY, "column", F.when(two, "binary").otherwise("one_hot").alias("kind"), F.when(~two, F.col("text")).alias("level"),
+        F.when(two, F.col("text") != F.col("zero")).otherwise(~F.col("text").eqNullSafe(F.col("first"))).cast("int").alias("value"))
+
+
 # ---------------------------------------------------------------------------------------- scaling
 
 def standard_scale(df: DataFrame, columns: Sequence[str]) -> DataFrame:

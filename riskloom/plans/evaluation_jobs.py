@@ -108,3 +108,21 @@ def sample_rows(spark: SparkSession, data_dir: str, n: int = 2000) -> DataFrame:
     """At most ``n`` test patients drawn without replacement, repeatably (top-n of U)."""
     ids = R.read_scored(spark, data_dir).select(P.KEY).distinct()
     return ids.orderBy(uniform(F.col(P.KEY), "sample"), F.col(P.KEY)).limit(n)
+
+
+def subgroup_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranking and mean score of each model per age band and per gender. A prediction counts once in each of
+    the two dimensions; patients without a usable age, gender or index visit are 'unknown'."""
+    scored = _scored(spark, data_dir).filter(~F.isnan("score"))
+    patients = R.current_index_rows(R.read_export(spark, data_dir), ["age", "gender"]).select(P.KEY, "age", "gender")
+    age, gender = F.col("age"), F.lower(F.regexp_replace("gender", r"^\s+|\s+$", ""))
+    band = (F.when(age.isNull() | F.isnan(age) | (age < 0), "unknown").when(age < 71, "[0,71)").when(age < 79, "[71,79)")
+            .when(age < 88, "[79,88)").otherwise("[88,inf)"))
+    sex = F.when(gender.isin("f", "female"), "female").when(gender.isin("m", "male"), "male").otherwise("unknown")
+    both = F.array(F.struct(F.lit("age").alias("dimension"), band.alias("group")),
+                   F.struct(F.lit("gender").alias("dimension"), sex.alias("group")))
+    rows = scored.join(patients, P.KEY, "left").select("target", "model", "label", "score", F.inline(both))
+    group = ["target", "model", "dimension", "group"]
+    counts = rows.groupBy(*group).agg(F.count("*").alias("patients"), F.count_if(F.col("label") == 1).alias("positives"),
+                                      F.avg("score").alias("mean_score"))
+    return counts.join(M.curve_areas(rows, group).select(*group, "roc_auc"), group, "left")

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from riskloom import presets as P
 from riskloom.functions.random import uniform
 from riskloom.operators import rules, transform
-from riskloom.plans.profile_jobs import code_columns
+from riskloom.plans.profile_jobs import code_columns, detect_categorical
 from riskloom.session import materialize, run_folder
 from riskloom.sources import registry as R
 
@@ -123,6 +123,14 @@ def encode_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     return transform.encode_strings(_index_rows(spark, data_dir, cols), cols)
 
 
+def encode_detected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every categorical index-visit column encoded, direct identifiers left out: two-valued ones as 0/1, the
+    others as the indicator of the patient's own value."""
+    categorical = {r["column"] for r in detect_categorical(spark, data_dir).filter("categorical").collect()}
+    idx = _index_rows(spark, data_dir)
+    return transform.encode_values(idx, [c for c in idx.columns if c in categorical and c not in P.IDENTIFIER_COLUMNS])
+
+
 # ------------------------------------------------------------------------------------- scaling
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom import presets as P
@@ -173,17 +173,50 @@ def band_outcome_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def corrections(export: DataFrame) -> DataFrame:
+    """Per site and column, how often a later export of a visit filled, blanked or changed the value of the
+    export before it, and how many such pairs of exports the site has.
+
+    Repeated rows are one version and NaN counts as null. Only columns that differ become rows, so what is
+    shuffled after the versions have met grows with the corrections, not with the columns.
+    """
+    columns = [c for c in export.columns if c not in (P.KEY, P.EVENT, P.EXPORTED_AT)]
+    clean = export.withColumns({c: nan_to_null(F.col(c)) for c, t in export.dtypes if t == "double"})
+    versions = R.latest_per_key(clean, [P.KEY, P.EVENT, P.EXPORTED_AT], cluster_by=[P.KEY])
+    visit = Window.partitionBy(P.KEY, P.EVENT).orderBy(P.EXPORTED_AT)
+    pairs = versions.withColumn("_before", F.lag(F.struct(*columns)).over(visit)).filter("_before is not null")
+
+    def difference(c: str) -> Column:
+        now, before = F.col(c), F.col("_before")[c]
+        kind = F.when(before.isNull(), "filled").when(now.isNull(), "blanked").otherwise("changed")
+        return F.when(~now.eqNullSafe(before), F.struct(F.lit(c).alias("column"), kind.alias("kind")))
+
+    # one entry without a column stands for the comparison itself
+    itself = F.struct(F.lit(None).cast("string").alias("column"), F.lit("compared").alias("kind"))
+    found = F.filter(F.array(itself, *[difference(c) for c in columns]), lambda x: x.isNotNull())
+    counts = pairs.select(F.col(P.SITE).alias("site"), F.inline(found)).groupBy("site", "column").agg(
+        *[F.count_if(F.col("kind") == k).alias(k) for k in ("compared", "filled", "blanked", "changed")])
+    return counts.withColumn("comparisons", F.max("compared").over(Window.partitionBy("site"))).filter("column is not null").select(
+        "site", "column", "comparisons", "filled", "blanked", "changed")
+
+
+def audit_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns each site corrects after the first export of a visit."""
+    return corrections(R.read_export(spark, data_dir))
+
+
 def merge_registry_increments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the export, month by month of export time, into a keyed current-visit table;
-    the latest month is applied a second time to show that re-running a batch changes nothing."""
+    """Upsert the export into a keyed current-visit table, one calendar month of export time after the
+    other, oldest first. Applying a month again, or the months in another order, changes nothing."""
     from riskloom.sources import keyed_table
 
     table_dir = f"{run_folder(spark, 'current-visits')}/table"
     keys, batch = [P.KEY, P.EVENT], "export_month"
     export = R.read_export(spark, data_dir).withColumn(batch, F.date_format(P.EXPORTED_AT, "yyyy-MM"))
-    keyed_table.upsert(export, table_dir, keys, P.EXPORTED_AT, batch)
-    last = export.select(F.max(batch)).first()[0]
-    if last is not None:
-        keyed_table.upsert(export.filter(F.col(batch) == last), table_dir, keys, P.EXPORTED_AT, batch)
+    months = [r[0] for r in export.select(batch).distinct().orderBy(batch).collect()]
+    for month in months:
+        keyed_table.upsert(export.filter(F.col(batch).eqNullSafe(month)), table_dir, keys, P.EXPORTED_AT, batch)
+    if not months:
+        keyed_table.upsert(export, table_dir, keys, P.EXPORTED_AT, batch)
     current = keyed_table.read_table(spark, table_dir, keys, P.EXPORTED_AT, batch)
     return current.select(P.KEY, P.EVENT, P.EXPORTED_AT, "hb", "s1_90")
