@@ -1,8 +1,9 @@
 """Licence notices in documents: winnowed fingerprints find candidates, banded alignment confirms them.
 
 Every template is cut into windows of three words; of each run of three windows the smallest hash is its
-fingerprint. Fingerprints of all templates form an inverted index that is a few kilobytes and goes to
-every task. Where a document holds one, the template is aligned with the text around that place.
+fingerprint, and so is every window of marked words. They form an inverted index that is small and goes to
+every task. Where a document holds one, the template is aligned with the text around that place. Words
+that tell a licence from others are marked in its templates and must stand there unchanged.
 """
 
 from __future__ import annotations
@@ -13,45 +14,27 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.llm.license_notices import TEMPLATES
 from riskloom.llm.text import map_batches, window_hashes, word_hashes
 from riskloom.session import ship_library
 
 GRAM, RUN, BAND = 3, 3, 6
-TOKEN = re.compile(r"[^\W_]+(?:\.[0-9]+)*")
-
-# Public notices by licence; one licence may be declared in several ways.
-TEMPLATES = {
-    "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the "
-        "License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
-    ],
-    "MIT": [
-        "Released under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
-        "files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, "
-        "copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
-    ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
-        "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    ],
-    "BSD-3-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
-        "conditions are met",
-    ],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-    ],
-    "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License."],
-}
+# GPLv3 is three words, and Non-Commercial is one
+TOKEN = re.compile(r"[al]?gpl(?=v?[0-9])|v(?=[0-9])|non-commercial|share-alike|no-deriv(?:ative)?s|[^\W_]+(?:\.[0-9]+)*", re.I)
+
+# spellings of one word
+SAME = {"v": "version", "ver": "version", "licence": "license", "licenced": "licensed", "noderivs": "noderivatives"}
+MARKED = re.compile(r"\[([^\]]*)\]")
 
 
 def _tokens(text: str) -> list[bytes]:
-    return [t.lower().encode("utf-8", "surrogatepass") for t in TOKEN.findall(text)]
+    """Words in lower case, one spelling each; version 2.0 is version 2."""
+    plain = (t.lower().removesuffix(".0").replace("-", "") for t in TOKEN.findall(text))
+    return [SAME.get(t, t).encode("utf-8", "surrogatepass") for t in plain]
+
+
+def _phrase(words: list[bytes]) -> bytes:
+    return b" %b " % b" ".join(words)
 
 
 def winnow(hashes: np.ndarray) -> dict[int, int]:
@@ -85,15 +68,20 @@ def scan_licenses(documents: DataFrame, templates: dict[str, list[str]] | None =
     """(``doc_id``, ``license``, ``coverage``, ``start``, ``end``) for every notice of which at least
     ``coverage`` of the words stand in a document in order; positions are code points, end exclusive.
 
+    Words of a template in square brackets must stand in the notice unchanged and next to each other.
     Where notices of several licences overlap, the one with more matched words is reported. Null and
     empty texts hold none. Repeated rows give repeated results; other columns are ignored.
     """
     ship_library(documents.sparkSession)
-    known = [(name, _tokens(text)) for name, texts in (TEMPLATES if templates is None else templates).items() for text in texts]
+    known = [(name, _tokens(text), [_phrase(_tokens(m)) for m in MARKED.findall(text)])
+             for name, texts in (TEMPLATES if templates is None else templates).items() for text in texts]
     index: dict[int, list[tuple[int, int]]] = {}
-    for number, (_, words) in enumerate(known):
-        for fingerprint, at in winnow(word_hashes(words)).items():
-            index.setdefault(fingerprint, []).append((number, at))
+    for number, (_, words, marked) in enumerate(known):
+        grams = window_hashes(word_hashes(words), GRAM).tolist()
+        places = {*winnow(word_hashes(words)).values(),
+                  *[i for i in range(len(grams)) if any(_phrase(words[i : i + GRAM]) in m for m in marked)]}
+        for at in sorted(places):
+            index.setdefault(grams[at], []).append((number, at))
     # a document is aligned only if it holds the first word of a fingerprint somewhere
     keys = np.array(sorted(index), dtype=np.uint64)
     table = np.zeros(1 << 20, bool)
@@ -106,17 +94,22 @@ def scan_licenses(documents: DataFrame, templates: dict[str, list[str]] | None =
         found, tried = [], set()
         for place in places.tolist():
             for number, at in index.get(int(grams[place]), ()):
-                name, template = known[number]
+                name, template, marked = known[number]
                 diagonal = place - at
                 if (number, diagonal) in tried:
                     continue
                 tried.add((number, diagonal))
                 low = max(0, diagonal - BAND)
-                matched, first, last = banded_alignment(template, words[low : diagonal + len(template) + BAND], diagonal - low)
-                if matched >= coverage * len(template):
+                near = words[low : diagonal + len(template) + BAND]
+                around = _phrase(near)
+                if not all(m in around for m in marked):
+                    continue
+                matched, first, last = banded_alignment(template, near, diagonal - low)
+                notice = _phrase(near[first : last + 1])
+                if matched >= coverage * len(template) and all(m in notice for m in marked):
                     found.append((matched, name, matched / len(template), low + first, low + last))
         chosen: list[tuple] = []
-        for hit in sorted(found, key=lambda h: (-h[0], h[3], h[1])):
+        for hit in sorted(found, key=lambda h: (-h[0], -h[2], h[3], h[1])):
             if all(hit[4] < c[3] or hit[3] > c[4] for c in chosen):
                 chosen.append(hit)
         if not chosen:

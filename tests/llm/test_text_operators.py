@@ -9,8 +9,8 @@ import zlib
 import numpy as np
 import pytest
 
-from riskloom.llm import (decontamination, license_scan, main_text, near_duplicates, personal_data, quality_rules,
-                          repeated_passages, source_mixing, token_files, toxicity)
+from riskloom.llm import (decontamination, license_notices, license_scan, main_text, near_duplicates, personal_data,
+                          quality_rules, repeated_passages, source_mixing, token_files, toxicity)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, node string, known string"
 
@@ -174,6 +174,28 @@ def test_license_notice_with_a_changed_word(spark):
     assert text[hit["start"] : hit["end"]] == "This work was licensed under the GNU General Public License, version 3"
 
 
+@pytest.mark.parametrize("text, name", [
+    ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+    ("This work is licensed under the GNU Lesser General Public License, version 3.", "LGPL-3.0"),
+    ("Licensed under the GNU Affero General Public License v3.0", "AGPL-3.0"), ("Released under the GPLv3.", "GPL-3.0"),
+    ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License "
+     "as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.", "LGPL-2.1"),
+    ("Licensed under CC BY-SA 4.0.", "CC-BY-SA-4.0"), ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License.", "CC-BY-NC-SA-3.0"),
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "CC-BY-4.0"),
+    ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that "
+     "the above copyright notice and this permission notice appear in all copies.", "ISC"),
+    ("This is free and unencumbered software released into the public domain.", "Unlicense"), ("Released under the CC0 licence", "CC0-1.0"),
+    ("SPDX-License-Identifier: EPL-2.0", "EPL-2.0"), ("This work is licensed under the GNU General Public License, version 9.", None),
+    *[(f"{license_notices.BSD_TWO} provided with the distribution.{clause} THIS SOFTWARE IS PROVIDED BY THE AUTHOR AND CONTRIBUTORS", name)
+      for clause, name in (("", "BSD-2-Clause"), (" 3. Neither the name of the University nor the names of its contributors may be used to "
+                           "endorse or promote products derived from this software without specific prior written permission.", "BSD-3-Clause"))],
+])
+def test_license_and_version_are_told_apart(spark, text, name):
+    docs = spark.createDataFrame([(1, f"Some words. {text}")], "doc_id long, text string")
+    assert [r["license"] for r in license_scan.scan_licenses(docs).collect()] == [name] * (name is not None)
+
+
 def test_base_spans_equal_plain_patterns():
     rng, email = random.Random(1), re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     for _ in range(20000):
