@@ -8,7 +8,7 @@ slot it visits at each rank, so later ranks stop as soon as every slot holds a s
 pair of distinct ranks equally often, which is what lowers the variance against independent hashes.
 
 26 bands of five slots propose candidates: two sets with similarity 0.85 miss each other in every
-band once in two million times. Small buckets propose all their pairs. A larger bucket proposes
+band once in two million times, with 0.80 once in thirty thousand. Small buckets propose all their pairs. A larger bucket proposes
 the strongest spanning forests of its members under a parity sketch of the full sets: whatever
 similarity is asked, such a forest connects the same members as all their pairs would, so rows
 grow with members and not with pairs. Every proposed pair is confirmed on the full sets.
@@ -32,6 +32,7 @@ SKETCH_BITS = 2048
 SMALL_BUCKET = 8
 BLOCK = 2000
 FORESTS = 3
+ERRORS = 4  # standard errors by which an estimate may miss the similarity asked for
 _EMPTY = np.uint64(2**64 - 1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -100,9 +101,9 @@ def _features(batch: pa.RecordBatch) -> pa.RecordBatch:
         names=["doc_id", "n_shingles", "node", "bands", "sketch"])
 
 
-def spanning_pairs(sizes: np.ndarray, sketches: np.ndarray, floor: float) -> list[tuple[int, int]]:
+def spanning_pairs(sizes: np.ndarray, sketches: np.ndarray, least: float) -> list[tuple[int, int]]:
     """Pairs of the strongest spanning forest by estimated similarity, then of the strongest forest
-    among the pairs left, and so on, ``FORESTS`` in all; estimates below ``floor`` are left out."""
+    among the pairs left, and so on, ``FORESTS`` in all. Pairs whose estimate lies below ``least`` by more than its error are left out."""
     n, level = len(sizes), np.array([_level(s) for s in sizes])
     low, high = sketches[:, : SKETCH_BITS // 64], sketches[:, SKETCH_BITS // 64 :]
     used: list[list[int]] = [[] for _ in range(n)]
@@ -115,7 +116,11 @@ def spanning_pairs(sizes: np.ndarray, sketches: np.ndarray, floor: float) -> lis
         left = np.maximum(1 - 2 * differing / SKETCH_BITS, 1e-9)
         apart = -SKETCH_BITS / 2 * np.log(left) * 2.0 ** np.maximum(level, level[i])
         total = sizes + sizes[i]
-        return np.where(abs(level - level[i]) <= 1, (total - apart) / (total + apart), -1.0)
+        # elements that differ at the similarity asked for; sampling and shared bits make the estimate vary
+        most, sampled = total * (1 - least) / (1 + least), 2.0 ** np.maximum(level, level[i])
+        error = np.sqrt(most * (sampled - 1) + 2 * most**2 / SKETCH_BITS)
+        possible = (abs(level - level[i]) <= 1) & (apart <= most + ERRORS * error + 1)
+        return np.where(possible, (total - apart) / (total + apart), -1.0)
 
     for _ in range(FORESTS):
         best, parent, inside, at = np.full(n, -1.0), np.full(n, -1), np.zeros(n, bool), 0
@@ -126,7 +131,7 @@ def spanning_pairs(sizes: np.ndarray, sketches: np.ndarray, floor: float) -> lis
             better = near > best
             best[better], parent[better] = near[better], at
             at_next = int(np.argmax(np.where(inside, -2.0, best)))
-            if best[at_next] >= floor:
+            if best[at_next] >= 0:
                 a, b = int(parent[at_next]), at_next
                 pairs.append((a, b))
                 used[a].append(b)
@@ -135,10 +140,10 @@ def spanning_pairs(sizes: np.ndarray, sketches: np.ndarray, floor: float) -> lis
     return pairs
 
 
-def _propose(table: pa.Table) -> pa.Table:
+def _propose(table: pa.Table, similarity: float) -> pa.Table:
     nodes = table.column("node").to_pylist()
     sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(len(nodes), -1)
-    pairs = spanning_pairs(table.column("n_shingles").to_numpy().astype(float), sketches, 0.8)
+    pairs = spanning_pairs(table.column("n_shingles").to_numpy().astype(float), sketches, similarity)
     return pa.table({"a": pa.array([min(nodes[i], nodes[j]) for i, j in pairs], pa.binary()),
                      "b": pa.array([max(nodes[i], nodes[j]) for i, j in pairs], pa.binary())})
 
@@ -161,7 +166,7 @@ def candidate_pairs(reps: DataFrame, similarity: float) -> DataFrame:
              .select("key", "node", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
              .select("key", "node", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
              .join(reps.select("node", "n_shingles", "sketch"), "node")
-             .groupBy("key", "i", "j").applyInArrow(_propose, "a binary, b binary"))
+             .groupBy("key", "i", "j").applyInArrow(lambda t: _propose(t, similarity), "a binary, b binary"))
     return small.union(large).distinct()
 
 
@@ -191,7 +196,7 @@ def confirmed_pairs(documents: DataFrame, classes: DataFrame, pairs: DataFrame,
     return map_batches(matched, overlap, "a binary, b binary")
 
 
-def near_duplicate_groups(documents: DataFrame, percent: int = 85) -> DataFrame:
+def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     """Group documents linked by at least ``percent`` percent shared five-word shingles.
 
     Returns one row per row of ``documents`` (``doc_id``, ``text``; other columns are ignored):
@@ -223,4 +228,4 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85) -> DataFrame:
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document."""
-    return near_duplicate_groups(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return near_duplicate_groups(spark.read.parquet(f"{data_dir}/documents.parquet"), percent=85)

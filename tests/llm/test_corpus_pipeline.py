@@ -18,8 +18,10 @@ def stages(spark, tmp_path_factory):
     clean = [(i, prose(120), "en", "ab"[i % 2]) for i in range(200)]
     near = clean[7][1].split()
     near[60] = "changed"
+    less_near = clean[8][1].split()
+    less_near[40] = less_near[80] = "changed"  # 106 of 126 different shingles are shared, 84 percent
     rows = clean + [
-        (300, clean[5][1], "en", "b"), (301, " ".join(near), "en", "a"), clean[9],  # a copy, a near copy, a repeated row
+        (300, clean[5][1], "en", "b"), (301, " ".join(near), "en", "a"), (307, " ".join(less_near), "en", "a"), clean[9],  # a copy, a near copy, a repeated row
         (302, "too short", "en", "a"), (302, prose(120), "en", "a"),  # one id, two texts: only the first is rejected
         (303, clean[6][1], "en", "a"), (303, prose(120), "en", "a"),
         (304, f"{prose(60)} {ITEM} {prose(60)}", "en", "b"), (304, prose(120), "en", "b"),
@@ -44,8 +46,8 @@ def test_each_stage_drops_only_what_it_rejects(stages):
     rows = stages["input"]
     lost = lambda before, after: sorted([r[0] for r in stages[before] if r not in stages[after]], key=str)
     assert lost("input", "quality rules") == [302, 305, 306]
-    assert lost("quality rules", "near duplicates") == [300, 301, 303]
-    assert len(stages["near duplicates"]) == len(rows) - 3 - 3 - 1  # the repeated row stays once
+    assert lost("quality rules", "near duplicates") == [300, 301, 303, 307]
+    assert len(stages["near duplicates"]) == len(rows) - 3 - 4 - 1  # the repeated row stays once
     assert lost("near duplicates", "benchmark decontamination") == [304]
 
 

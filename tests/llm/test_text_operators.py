@@ -41,7 +41,8 @@ def words(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-def test_near_duplicates_equal_all_pairs(docs, rows):
+@pytest.mark.parametrize("percent", [85, 80])
+def test_near_duplicates_equal_all_pairs(docs, rows, percent):
     sets = []
     for r in rows:
         w = words(re.sub("[A-Z]", lambda m: m[0].lower(), r[1] or ""))
@@ -49,17 +50,29 @@ def test_near_duplicates_equal_all_pairs(docs, rows):
     group = list(range(len(rows)))
     for i in range(len(rows)):
         for j in range(i):
-            if sets[i] and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]) and group[i] != group[j]:
+            if sets[i] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]) and group[i] != group[j]:
                 group = [group[j] if g == group[i] else g for g in group]
     least = collections.defaultdict(lambda: None)
     for r, g in zip(rows, group):
         if r[0] is not None:
             least[g] = r[0] if least[g] is None else min(least[g], r[0])
     want = [(r[0], len(s), least[g], r[0] == least[g]) for r, s, g in zip(rows, sets, group)]
-    got = [tuple(r) for r in near_duplicates.near_duplicate_groups(docs).collect()]
+    got = [tuple(r) for r in near_duplicates.near_duplicate_groups(docs, percent).collect()]
     assert sorted(want, key=str) == sorted(got, key=str)
 
 
+@pytest.mark.parametrize("least", [0.8, 0.6])
+def test_pairs_at_the_asked_similarity_are_proposed(least):
+    rng = np.random.default_rng(2)
+    for size in (300, 3000, 30000):
+        both = int(size * 2 * least / (1 + least)) + 1
+        for _ in range(40):
+            pool = rng.integers(0, 2**63, 2 * size - both).astype(np.uint64)
+            sets = [np.unique(pool[:size]), np.unique(pool[size - both :])]
+            sketches = np.frombuffer(b"".join(map(near_duplicates.parity_sketch, sets)), np.uint64).reshape(2, -1)
+            assert near_duplicates.spanning_pairs(np.array([float(size)] * 2), sketches, least) == [(0, 1)]
+
+
 def test_large_bucket_forest_connects_what_all_pairs_connect():
     rng = np.random.default_rng(1)
     base = rng.integers(0, 2**63, 300).astype(np.uint64)
