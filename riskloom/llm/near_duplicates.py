@@ -9,9 +9,10 @@ pair of distinct ranks equally often, which is what lowers the variance against
 
 26 bands of five slots propose candidates: two sets with similarity 0.85 miss each other in every
 band once in two million times, with 0.80 once in thirty thousand. Small buckets propose all their pairs. A larger bucket proposes
-the strongest spanning forests of its members under a parity sketch of the full sets: whatever
-similarity is asked, such a forest connects the same members as all their pairs would, so rows
-grow with members and not with pairs. Every proposed pair is confirmed on the full sets.
+the strongest spanning forests of its members under a parity sketch of the full sets, so rows grow
+with members and not with pairs. Every proposed pair is checked on the full sets. As sketches only
+estimate, large buckets then propose forests between the groups still apart, without the pairs
+already refused, until no pair is left that could be similar enough.
 """
 
 from __future__ import annotations
@@ -101,12 +102,15 @@ def _features(batch: pa.RecordBatch) -> pa.RecordBatch:
         names=["doc_id", "n_shingles", "node", "bands", "sketch"])
 
 
-def spanning_pairs(sizes: np.ndarray, sketches: np.ndarray, least: float) -> list[tuple[int, int]]:
+def spanning_pairs(sizes: np.ndarray, sketches: np.ndarray, least: float, group: np.ndarray | None = None,
+                   refused: list[list[int]] | None = None, forests: int = FORESTS) -> list[tuple[int, int]]:
     """Pairs of the strongest spanning forest by estimated similarity, then of the strongest forest
-    among the pairs left, and so on, ``FORESTS`` in all. Pairs whose estimate lies below ``least`` by more than its error are left out."""
+    among the pairs left, and so on, ``forests`` in all. Pairs whose estimate lies below ``least`` by more than its error are left out, and
+    so are pairs of one ``group`` and pairs ``refused`` (positions by member)."""
     n, level = len(sizes), np.array([_level(s) for s in sizes])
     low, high = sketches[:, : SKETCH_BITS // 64], sketches[:, SKETCH_BITS // 64 :]
-    used: list[list[int]] = [[] for _ in range(n)]
+    used = [list(x) for x in refused] if refused else [[] for _ in range(n)]
+    group = np.arange(n) if group is None else group
     pairs = []
 
     def similarity(i: int) -> np.ndarray:
@@ -119,10 +123,11 @@ def spanning_pairs(sizes: np.ndarray, sketches: np.ndarray, least: float) -> lis
         # elements that differ at the similarity asked for; sampling and shared bits make the estimate vary
         most, sampled = total * (1 - least) / (1 + least), 2.0 ** np.maximum(level, level[i])
         error = np.sqrt(most * (sampled - 1) + 2 * most**2 / SKETCH_BITS)
-        possible = (abs(level - level[i]) <= 1) & (apart <= most + ERRORS * error + 1)
+        possible = (group != group[i]) & (abs(level - level[i]) <= 1) & (apart <= most + ERRORS * error + 1)
         return np.where(possible, (total - apart) / (total + apart), -1.0)
 
-    for _ in range(FORESTS):
+    for _ in range(forests):
+        before = len(pairs)
         best, parent, inside, at = np.full(n, -1.0), np.full(n, -1), np.zeros(n, bool), 0
         for _ in range(n - 1):
             inside[at] = True
@@ -137,37 +142,78 @@ def spanning_pairs(sizes: np.ndarray, sketches: np.ndarray, least: float) -> lis
                 used[a].append(b)
                 used[b].append(a)
             at = at_next
+        if len(pairs) == before:
+            break
     return pairs
 
 
-def _propose(table: pa.Table, similarity: float) -> pa.Table:
+def _propose(table: pa.Table, similarity: float, forests: int) -> pa.Table:
     nodes = table.column("node").to_pylist()
+    place = {x: i for i, x in enumerate(nodes)}
     sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(len(nodes), -1)
-    pairs = spanning_pairs(table.column("n_shingles").to_numpy().astype(float), sketches, similarity)
+    group = np.unique(np.array([x.hex() for x in table.column("root").to_pylist()]), return_inverse=True)[1]
+    refused = [[place[x] for x in others or () if x in place] for others in table.column("refused").to_pylist()]
+    pairs = spanning_pairs(table.column("n_shingles").to_numpy().astype(float), sketches, similarity, group, refused, forests)
     return pa.table({"a": pa.array([min(nodes[i], nodes[j]) for i, j in pairs], pa.binary()),
                      "b": pa.array([max(nodes[i], nodes[j]) for i, j in pairs], pa.binary())})
 
 
-def candidate_pairs(reps: DataFrame, similarity: float) -> DataFrame:
-    """Distinct pairs (a, b) of classes that share a band, from ``node``, ``n_shingles``, ``bands``
-    and ``sketch``. Buckets above ``BLOCK`` members are compared block against block."""
+def shared_bands(reps: DataFrame) -> DataFrame:
+    """(``node``, ``n_shingles``, ``key``, ``members``) for every band that a class shares with others."""
     rows = reps.select("node", "n_shingles", F.explode("bands").alias("key"))
-    shared = rows.groupBy("key").agg(F.count("*").alias("members")).filter("members > 1")
-    rows = rows.join(shared, "key")
-    small = (rows.filter(F.col("members") <= SMALL_BUCKET).groupBy("key")
-             .agg(F.array_sort(F.collect_list(F.struct("node", "n_shingles"))).alias("m"))
-             .select(F.posexplode("m").alias("i", "x"), "m")
-             .select("x", F.explode(F.expr("slice(m, i + 2, size(m))")).alias("y"))
-             .filter(F.least("x.n_shingles", "y.n_shingles") >= similarity * F.greatest("x.n_shingles", "y.n_shingles"))
-             .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
+    return rows.join(rows.groupBy("key").agg(F.count("*").alias("members")).filter("members > 1"), "key")
+
+
+def small_bucket_pairs(bands: DataFrame, similarity: float) -> DataFrame:
+    """All pairs (a, b) of buckets up to ``SMALL_BUCKET`` members whose sizes allow the similarity."""
+    return (bands.filter(F.col("members") <= SMALL_BUCKET).groupBy("key")
+            .agg(F.array_sort(F.collect_list(F.struct("node", "n_shingles"))).alias("m"))
+            .select(F.posexplode("m").alias("i", "x"), "m")
+            .select("x", F.explode(F.expr("slice(m, i + 2, size(m))")).alias("y"))
+            .filter(F.least("x.n_shingles", "y.n_shingles") >= similarity * F.greatest("x.n_shingles", "y.n_shingles"))
+            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
+
+
+def large_bucket_pairs(bands: DataFrame, members: DataFrame, similarity: float, forests: int = FORESTS) -> DataFrame:
+    """Pairs (a, b) of the strongest forests in larger buckets, from ``members`` (``node``, ``n_shingles``,
+    ``sketch``, ``root``, ``refused``). Buckets above ``BLOCK`` members are compared block against block."""
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    large = (rows.filter(F.col("members") > SMALL_BUCKET)
-             .select("key", "node", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-             .select("key", "node", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-             .join(reps.select("node", "n_shingles", "sketch"), "node")
-             .groupBy("key", "i", "j").applyInArrow(lambda t: _propose(t, similarity), "a binary, b binary"))
-    return small.union(large).distinct()
+    return (bands.filter(F.col("members") > SMALL_BUCKET)
+            .select("key", "node", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+            .select("key", "node", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+            .join(members, "node")
+            .groupBy("key", "i", "j").applyInArrow(lambda t: _propose(t, similarity, forests), "a binary, b binary"))
+
+
+def linked_classes(documents: DataFrame, classes: DataFrame, reps: DataFrame, percent: int) -> DataFrame:
+    """(``node``, ``root``) of every class that is linked with another."""
+    spark, similarity = documents.sparkSession, percent / 100
+
+    def saved(table: DataFrame) -> DataFrame:
+        folder = run_folder(spark, "near-duplicate-pairs")
+        table.write.parquet(folder)
+        return spark.read.parquet(folder)
+
+    bands = saved(shared_bands(reps))
+    members = reps.select("node", "n_shingles", "sketch")
+    first = members.withColumns({"root": F.col("node"), "refused": F.lit(None).cast("array<binary>")})
+    pairs = small_bucket_pairs(bands, similarity).union(large_bucket_pairs(bands, first, similarity)).distinct()
+    checked = saved(checked_pairs(documents, classes, pairs, percent))
+    large, forests = bands.filter(F.col("members") > SMALL_BUCKET), FORESTS
+    while True:
+        roots = components(checked.filter("linked"))
+        named = large.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        apart = named.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y")).filter("x <> y").select("key")
+        no = checked.filter("not linked")
+        refused = (no.select(F.col("a").alias("node"), "b").union(no.select("b", "a")).groupBy("node")
+                   .agg(F.collect_set("b").alias("refused")))
+        now = (members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).join(refused, "node", "left"))
+        forests *= 2  # so that the number of rounds is logarithmic in the size of a bucket
+        pairs = saved(large_bucket_pairs(large.join(apart, "key"), now, similarity, forests).distinct())
+        if pairs.isEmpty():
+            return roots
+        checked = checked.union(saved(checked_pairs(documents, classes, pairs, percent)))
 
 
 def _sets(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -176,8 +222,8 @@ def _sets(batch: pa.RecordBatch) -> pa.RecordBatch:
                            names=["node", "items"])
 
 
-def confirmed_pairs(documents: DataFrame, classes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets have ``100 * intersection >= percent * union``."""
+def checked_pairs(documents: DataFrame, classes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs with ``linked``: whether their full sets have ``100 * intersection >= percent * union``."""
     ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     wanted = ends.join(classes, "node").select(F.col("doc_id").alias("id")).distinct()
     texts = documents.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
@@ -189,11 +235,11 @@ def confirmed_pairs(documents: DataFrame, classes: DataFrame, pairs: DataFrame,
             p, q = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
             both = len(np.intersect1d(p, q, assume_unique=True))
             keep.append(100 * both >= percent * (len(p) + len(q) - both))
-        return batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        return pa.record_batch([batch.column("a"), batch.column("b"), pa.array(keep, pa.bool_())], names=["a", "b", "linked"])
 
     matched = (pairs.join(sets.select(F.col("node").alias("a"), F.col("items").alias("x")), "a")
                .join(sets.select(F.col("node").alias("b"), F.col("items").alias("y")), "b"))
-    return map_batches(matched, overlap, "a binary, b binary")
+    return map_batches(matched, overlap, "a binary, b binary, linked boolean")
 
 
 def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
@@ -215,8 +261,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     reps = features.filter("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", "bands", "sketch")])
     classes = features.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    pairs = candidate_pairs(reps, percent / 100)
-    roots = components(confirmed_pairs(documents, classes, pairs, percent))
+    roots = linked_classes(documents, classes, reps, percent)
     named = classes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     groups = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     labels = named.join(groups, "root").select("node", "component_id")

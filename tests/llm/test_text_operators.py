@@ -93,6 +93,27 @@ def test_large_bucket_forest_connects_what_all_pairs_connect():
     assert groups(some) == groups([(i, j) for i in range(len(sets)) for j in range(i)])
 
 
+def test_long_texts_near_the_threshold_are_linked_as_all_pairs_link_them(spark):
+    rng = random.Random(12)
+    base, texts = [str(rng.randint(0, 10**9)) for _ in range(2000)], []
+    for _ in range(120):
+        copy = list(base)
+        for at in rng.sample(range(2000), rng.randint(17, 18)):
+            copy[at] = str(rng.randint(0, 10**9))
+        texts.append(" ".join(copy))
+    sets = [near_duplicates.shingle_set(t) for t in texts]
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+            if group[i] != group[j] and 100 * both >= 85 * (len(sets[i]) + len(sets[j]) - both):
+                group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+    assert 1 < len(set(group)) < len(texts)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = near_duplicates.near_duplicate_groups(docs, 85).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == dict(enumerate(group))
+
+
 @pytest.mark.parametrize("window", [13, 26, 5])
 def test_repeated_passages_equal_a_dictionary_of_windows(docs, rows, window):
     first = {}
