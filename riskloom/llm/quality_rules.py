@@ -134,13 +134,13 @@ def judge_quality(documents: DataFrame) -> DataFrame:
     ``text_statistics``, ``base_failed``, ``distance`` and ``kept``.
 
     Documents that fail the base rules are rejected and take no part in the estimates. Sources with
-    fewer than 50 others of a language are judged together; a language with fewer than 50 has no
-    estimate, its ``distance`` is null and its documents are kept. Null languages and sources are
+    fewer than 50 others of a language are judged by an estimate over all documents of the language, and
+    languages with fewer than 50 by one over all documents. Null languages and sources are
     groups like any other. Columns of the input that carry a name used here are replaced.
     """
     spark = documents.sparkSession
     made = {"n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance", "kept",
-            "group", "_words", "_lines", "_windows", "_starts", *FEATURES}
+            "group", "_judged", "_words", "_lines", "_windows", "_starts", *FEATURES}
     keep = [c for c in documents.columns if c != "text" and c not in made]
     folder = run_folder(spark, "text-statistics")
     (text_statistics(documents.select(*keep, "text")).drop("text").withColumn("base_failed", base_failed())
@@ -149,17 +149,24 @@ def judge_quality(documents: DataFrame) -> DataFrame:
     good = rows.filter(~F.col("base_failed"))
     source = F.to_json(F.struct("lang", "source"))
     language = F.to_json(F.struct("lang"))
-    counts = good.groupBy(source.alias("own"), language.alias("pool")).agg(F.count("*").alias("n"))
-    own = counts.filter(F.col("n") >= LEAST_GROUP).select("own", F.col("own").alias("group"))
-    pool = (counts.filter(F.col("n") < LEAST_GROUP).groupBy("pool").agg(F.sum("n").alias("n"), F.collect_list("own").alias("m"))
-            .filter(F.col("n") >= LEAST_GROUP).select(F.explode("m").alias("own"), F.col("pool").alias("group")))
-    named = own.union(pool)
+    folder = run_folder(spark, "source-counts")
+    good.groupBy(source.alias("own"), language.alias("pool")).agg(F.count("*").alias("n")).write.parquet(folder)
+    counts = spark.read.parquet(folder)
+    languages = counts.groupBy("pool").agg(F.sum("n").alias("total"), F.min("n").alias("least"))
+    rare = not languages.filter(F.col("total") < LEAST_GROUP).isEmpty()
+    # a document takes part in up to three estimates and is judged by one of them
+    part = lambda group, judged: F.struct(group.alias("group"), judged.alias("_judged"))
+    parts = F.array(
+        F.when(F.col("n") >= LEAST_GROUP, part(F.concat(F.lit("source "), "own"), F.lit(True))),
+        F.when((F.col("total") >= LEAST_GROUP) & (F.col("least") < LEAST_GROUP),
+               part(F.concat(F.lit("language "), "pool"), F.col("n") < LEAST_GROUP)),
+        F.when(F.lit(rare), part(F.lit("all"), F.col("total") < LEAST_GROUP)))
+    named = counts.join(languages, "pool").select("own", F.explode(F.array_compact(parts)).alias("p")).select("own", "p.*")
     size = counts.count()
-    grouped = good.withColumn("own", source).join(F.broadcast(named) if size <= BROADCAST_GROUPS else named, "own", "left")
-    judged = outlier_distances(grouped.filter("group is not null").withColumns(_features())).drop(*FEATURES)
-    unjudged = grouped.filter("group is null").withColumn("distance", F.lit(None).cast("double"))
+    grouped = good.withColumn("own", source).join(F.broadcast(named) if size <= BROADCAST_GROUPS else named, "own")
+    judged = outlier_distances(grouped.withColumns(_features())).filter("_judged").drop(*FEATURES)
     failed = rows.filter("base_failed").withColumn("distance", F.lit(None).cast("double"))
-    out = judged.drop("own", "group").unionByName(unjudged.drop("own", "group")).unionByName(failed)
+    out = judged.drop("own", "group", "_judged").unionByName(failed)
     return out.withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= CUTOFF))
 
 

@@ -262,6 +262,17 @@ def test_quality_counts_and_verdict(spark, docs, rows):
     assert {r["doc_id"] for r in quality_rules.judge_quality(table).filter("not kept").collect()} == set(range(150, 155))
 
 
+def test_junk_of_rare_sources_and_languages_is_rejected(spark):
+    rng = random.Random(7)
+    prose = [" ".join("a" * rng.randint(1, 9) + str(rng.randint(0, 9999)) for _ in range(rng.randint(80, 300))) for _ in range(160)]
+    junk = lambda p: " ".join(w + "%%%" for w in p.split())
+    rows = [(i, p, "en", "a") for i, p in enumerate(prose[:150])]
+    rows += [(200, junk(prose[150]), "en", "rare"), (201, prose[151], "en", "rare"), (202, junk(prose[152]), "xx", "a"), (203, prose[153], "xx", None)]
+    got = quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert len(got) == len(rows) and all(r["distance"] is not None for r in got)
+    assert {r["doc_id"] for r in got if not r["kept"]} == {200, 202}
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for run in (near_duplicates.near_duplicate_groups, repeated_passages.remove_repeated_passages, source_mixing.mix_sources,
