@@ -4,7 +4,7 @@ A page's text is cut into blocks, each with its root-to-leaf path of tags. Per p
 punctuation are added up and divided by the number of blocks; ratios are smoothed with those of the
 path's parent and fused, and paths above a share of the best one mark content nodes. The article is the
 smallest container around them, so its short paragraphs and heading stay. Elements that are boilerplate
-by tag, role or class name never count.
+by tag never count, nor do those named like it, unless they hold the heading, the article or most of the text.
 """
 
 from __future__ import annotations
@@ -41,8 +41,10 @@ LEAST_SHARE = 0.2
 
 
 def _furniture(tag: str, attributes: str, inside_article: bool) -> bool:
-    if tag in BOILERPLATE or (tag == "header" and not inside_article) or HIDDEN.search(attributes):
-        return True
+    return bool(tag in BOILERPLATE or (tag == "header" and not inside_article) or HIDDEN.search(attributes))
+
+
+def _named_furniture(tag: str, attributes: str) -> bool:
     if tag in ("html", "body", "article", "main"):
         return False
     return any(w in FURNITURE for m in NAMED.finditer(attributes)
@@ -53,6 +55,7 @@ def text_blocks(page: str) -> list[tuple[tuple, tuple, str]]:
     """(path of tags, path of element numbers, text) per block outside page furniture. Tags that are
     never closed end with their parent, and a paragraph ends where the next block starts."""
     blocks, stack, pieces, number, at = [], [], [], 0, 0  # stack: tag, element number, is furniture
+    named = set()  # numbers of elements with a name like page furniture
 
     def flush():
         text = " ".join(html.unescape("".join(pieces)).split())
@@ -76,7 +79,7 @@ def text_blocks(page: str) -> list[tuple[tuple, tuple, str]]:
             elif m[2]:
                 if stack and stack[-1][0] == tag:
                     stack.pop()
-            elif tag not in VOID and (stack and stack[-1][0] in INLINE or m[4] and _furniture(tag, m[4], True)):
+            elif tag not in VOID and (stack and stack[-1][0] in INLINE or m[4] and (_furniture(tag, m[4], True) or _named_furniture(tag, m[4]))):
                 number += 1  # only page furniture and what it holds is tracked among inline elements
                 stack.append((tag, number, True))
             continue
@@ -91,12 +94,33 @@ def text_blocks(page: str) -> list[tuple[tuple, tuple, str]]:
             number += 1
             inside = any(s[0] in ("article", "main") for s in stack)
             stack.append((tag, number, bool(stack and stack[-1][2]) or _furniture(tag, m[4], inside)))
+            if not stack[-1][2] and _named_furniture(tag, m[4]):
+                named.add(number)
     if at < len(page) and not (stack and stack[-1][2]):
         if not pieces:
             where = tuple(s[0] for s in stack), tuple(s[1] for s in stack)
         pieces.append(page[at:])
     flush()
-    return blocks
+    return _without_named(blocks, named) if named else blocks
+
+
+def _without_named(blocks: list[tuple[tuple, tuple, str]], named: set[int]) -> list[tuple[tuple, tuple, str]]:
+    """Blocks outside the named elements, except those that hold a heading or the longest article, or
+    most of the text of a page without article elements."""
+    length: dict[int, int] = {}
+    articles, kept = {}, set()
+    for path, nodes, text in blocks:
+        for i, (tag, node) in enumerate(zip(path, nodes)):
+            length[node] = length.get(node, 0) + len(text)
+            if tag in ("article", "main"):
+                articles[node] = nodes[:i]
+            elif tag == "h1":
+                kept.update(nodes[:i])
+    if articles:
+        kept.update(articles[max(articles, key=lambda n: (length[n], -n))])
+    total = sum(len(text) for _, _, text in blocks)
+    gone = {n for n in named if n not in kept and (articles or 2 * length.get(n, 0) <= total)}
+    return [b for b in blocks if gone.isdisjoint(b[1])]
 
 
 def main_text(page: str | None) -> str:

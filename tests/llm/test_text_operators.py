@@ -141,6 +141,16 @@ def test_main_text_leaves_out_page_furniture():
     assert [main_text.main_text(p) for p in (None, "", "<nav>x</nav>", "a &lt;b>  c")] == ["", "", "", "a <b> c"]
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="layout with-sidebar"><div class="post"><h1>Title</h1><p>One two, three.</p></div><div class="sidebar">More</div></div>',
+    '<div id="search-content"><article><h1>Title</h1><p>One two, three.</p></article></div><div class="related"><article>x</article></div>',
+    '<div class="ad">An advertisement that is longer than the article.</div><article><h1>Title</h1><p>One two, three.</p></article>',
+    '<article><header class="entry-header"><h1>Title</h1></header><p>One two, three.</p><div class="share">Send</div></article>',
+])
+def test_article_in_an_element_named_like_furniture_is_kept(page):
+    assert main_text.main_text(page) == "Title\nOne two, three."
+
+
 def test_token_files_round_trip(spark, docs, rows):
     from tokenizers import Tokenizer
 
