@@ -8,11 +8,12 @@ slot it visits at each rank, so later ranks stop as soon as every slot holds a s
 pair of distinct ranks equally often, which is what lowers the variance against independent hashes.
 
 26 bands of five slots propose candidates: two sets with similarity 0.85 miss each other in every
-band once in two million times, with 0.80 once in thirty thousand. Small buckets propose all their pairs. A larger bucket proposes
-the strongest spanning forests of its members under a parity sketch of the full sets, so rows grow
-with members and not with pairs. Every proposed pair is checked on the full sets. As sketches only
-estimate, large buckets then propose forests between the groups still apart, without the pairs
-already refused, until no pair is left that could be similar enough.
+band once in two million times, with 0.80 once in thirty thousand. Small buckets propose all their pairs. In larger
+buckets, each class first takes part in its largest one alone, which proposes the strongest spanning
+forests of its members under a parity sketch of the full sets, so rows grow with members and not with
+pairs. Every proposed pair is checked on the full sets. As sketches only estimate, all large buckets then
+propose the strongest pairs of each group still apart, without the pairs already refused, until no
+pair is left that could be similar enough.
 """
 
 from __future__ import annotations
@@ -102,36 +103,43 @@ def _features(batch: pa.RecordBatch) -> pa.RecordBatch:
         names=["doc_id", "n_shingles", "node", "bands", "sketch"])
 
 
-def spanning_pairs(sizes: np.ndarray, sketches: np.ndarray, least: float, group: np.ndarray | None = None,
-                   refused: list[list[int]] | None = None, forests: int = FORESTS) -> list[tuple[int, int]]:
-    """Pairs of the strongest spanning forest by estimated similarity, then of the strongest forest
-    among the pairs left, and so on, ``forests`` in all. Pairs whose estimate lies below ``least`` by more than its error are left out, and
-    so are pairs of one ``group`` and pairs ``refused`` (positions by member)."""
-    n, level = len(sizes), np.array([_level(s) for s in sizes])
-    low, high = sketches[:, : SKETCH_BITS // 64], sketches[:, SKETCH_BITS // 64 :]
-    used = [list(x) for x in refused] if refused else [[] for _ in range(n)]
-    group = np.arange(n) if group is None else group
-    pairs = []
+class Estimates:
+    """Similarities of sets estimated from their sizes and parity sketches; -1 for pairs that lie below ``least`` by
+    more than the estimate's error."""
+
+    def __init__(self, sizes: np.ndarray, sketches: np.ndarray, least: float):
+        self.sizes, self.least = sizes, least
+        self.level = np.array([_level(s) for s in sizes])
+        self.low, self.high = sketches[:, : SKETCH_BITS // 64], sketches[:, SKETCH_BITS // 64 :]
 
-    def similarity(i: int) -> np.ndarray:
-        other = np.where((level == level[i] - 1)[:, None], high, low)
-        own = np.where((level == level[i] + 1)[:, None], high[i], low[i])
+    def of(self, i: int) -> np.ndarray:
+        """Similarity of set ``i`` with every set."""
+        level = self.level
+        other = np.where((level == level[i] - 1)[:, None], self.high, self.low)
+        own = np.where((level == level[i] + 1)[:, None], self.high[i], self.low[i])
         differing = np.bitwise_count(other ^ own).sum(axis=1).astype(float)
         left = np.maximum(1 - 2 * differing / SKETCH_BITS, 1e-9)
         apart = -SKETCH_BITS / 2 * np.log(left) * 2.0 ** np.maximum(level, level[i])
-        total = sizes + sizes[i]
+        total = self.sizes + self.sizes[i]
         # elements that differ at the similarity asked for; sampling and shared bits make the estimate vary
-        most, sampled = total * (1 - least) / (1 + least), 2.0 ** np.maximum(level, level[i])
+        most, sampled = total * (1 - self.least) / (1 + self.least), 2.0 ** np.maximum(level, level[i])
         error = np.sqrt(most * (sampled - 1) + 2 * most**2 / SKETCH_BITS)
-        possible = (group != group[i]) & (abs(level - level[i]) <= 1) & (apart <= most + ERRORS * error + 1)
+        possible = (abs(level - level[i]) <= 1) & (apart <= most + ERRORS * error + 1)
         return np.where(possible, (total - apart) / (total + apart), -1.0)
 
+
+def spanning_pairs(sizes: np.ndarray, sketches: np.ndarray, least: float, forests: int = FORESTS) -> list[tuple[int, int]]:
+    """Pairs of the strongest spanning forest by estimated similarity, then of the strongest forest among the pairs
+    left, and so on, ``forests`` in all."""
+    n, estimates = len(sizes), Estimates(sizes, sketches, least)
+    used: list[list[int]] = [[i] for i in range(n)]
+    pairs = []
     for _ in range(forests):
         before = len(pairs)
         best, parent, inside, at = np.full(n, -1.0), np.full(n, -1), np.zeros(n, bool), 0
         for _ in range(n - 1):
             inside[at] = True
-            near = similarity(at)
+            near = estimates.of(at)
             near[used[at]] = -1.0
             better = near > best
             best[better], parent[better] = near[better], at
@@ -147,13 +155,35 @@ def spanning_pairs(sizes: np.ndarray, sketches: np.ndarray, least: float, group:
     return pairs
 
 
-def _propose(table: pa.Table, similarity: float, forests: int) -> pa.Table:
+def pairs_between_groups(sizes: np.ndarray, sketches: np.ndarray, least: float, group: np.ndarray,
+                         refused: list[list[int]], most: int) -> list[tuple[int, int]]:
+    """For every group but the largest, its ``most`` strongest pairs with members of other groups, without those
+    ``refused`` (positions by member). Any pair of two groups has an end outside the largest one, so nothing is
+    left when this finds nothing."""
+    estimates, largest = Estimates(sizes, sketches, least), int(np.argmax(np.bincount(group)))
+    found: dict[int, list[tuple[float, int, int]]] = {}
+    for i in np.flatnonzero(group != largest).tolist():
+        near = estimates.of(i)
+        near[group == group[i]] = -1.0
+        near[refused[i]] = -1.0
+        possible = np.flatnonzero(near >= 0)
+        strongest = possible[np.argsort(-near[possible], kind="stable")[:most]]
+        both = found.get(group[i], []) + [(-near[j], i, j) for j in strongest.tolist()]
+        found[group[i]] = sorted(both)[:most]
+    return [(i, j) for pairs in found.values() for _, i, j in pairs]
+
+
+def _propose(table: pa.Table, similarity: float, most: int) -> pa.Table:
     nodes = table.column("node").to_pylist()
     place = {x: i for i, x in enumerate(nodes)}
     sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(len(nodes), -1)
-    group = np.unique(np.array([x.hex() for x in table.column("root").to_pylist()]), return_inverse=True)[1]
-    refused = [[place[x] for x in others or () if x in place] for others in table.column("refused").to_pylist()]
-    pairs = spanning_pairs(table.column("n_shingles").to_numpy().astype(float), sketches, similarity, group, refused, forests)
+    sizes = table.column("n_shingles").to_numpy().astype(float)
+    if most:
+        group = np.unique(np.array([x.hex() for x in table.column("root").to_pylist()]), return_inverse=True)[1]
+        refused = [[place[x] for x in others or () if x in place] for others in table.column("refused").to_pylist()]
+        pairs = pairs_between_groups(sizes, sketches, similarity, group, refused, most)
+    else:
+        pairs = spanning_pairs(sizes, sketches, similarity)
     return pa.table({"a": pa.array([min(nodes[i], nodes[j]) for i, j in pairs], pa.binary()),
                      "b": pa.array([max(nodes[i], nodes[j]) for i, j in pairs], pa.binary())})
 
@@ -174,16 +204,17 @@ def small_bucket_pairs(bands: DataFrame, similarity: float) -> DataFrame:
             .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
 
 
-def large_bucket_pairs(bands: DataFrame, members: DataFrame, similarity: float, forests: int = FORESTS) -> DataFrame:
-    """Pairs (a, b) of the strongest forests in larger buckets, from ``members`` (``node``, ``n_shingles``,
-    ``sketch``, ``root``, ``refused``). Buckets above ``BLOCK`` members are compared block against block."""
+def large_bucket_pairs(bands: DataFrame, members: DataFrame, similarity: float, most: int = 0) -> DataFrame:
+    """Pairs (a, b) in larger buckets, from ``members`` (``node``, ``n_shingles``, ``sketch``, ``root``, ``refused``):
+    the strongest forests or, with ``most``, that many pairs of each group with others. Buckets above ``BLOCK``
+    members are compared block against block."""
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")
     return (bands.filter(F.col("members") > SMALL_BUCKET)
             .select("key", "node", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
             .select("key", "node", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
             .join(members, "node")
-            .groupBy("key", "i", "j").applyInArrow(lambda t: _propose(t, similarity, forests), "a binary, b binary"))
+            .groupBy("key", "i", "j").applyInArrow(lambda t: _propose(t, similarity, most), "a binary, b binary"))
 
 
 def linked_classes(documents: DataFrame, classes: DataFrame, reps: DataFrame, percent: int) -> DataFrame:
@@ -198,9 +229,11 @@ def linked_classes(documents: DataFrame, classes: DataFrame, reps: DataFrame, pe
     bands = saved(shared_bands(reps))
     members = reps.select("node", "n_shingles", "sketch")
     first = members.withColumns({"root": F.col("node"), "refused": F.lit(None).cast("array<binary>")})
-    pairs = small_bucket_pairs(bands, similarity).union(large_bucket_pairs(bands, first, similarity)).distinct()
+    large, most = bands.filter(F.col("members") > SMALL_BUCKET), FORESTS
+    # near copies share most bands; one band each links nearly all of them
+    one_each = large.groupBy("node").agg(F.max(F.struct("members", "key")).alias("m")).select("node", "m.*")
+    pairs = small_bucket_pairs(bands, similarity).union(large_bucket_pairs(one_each, first, similarity)).distinct()
     checked = saved(checked_pairs(documents, classes, pairs, percent))
-    large, forests = bands.filter(F.col("members") > SMALL_BUCKET), FORESTS
     while True:
         roots = components(checked.filter("linked"))
         named = large.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -209,8 +242,8 @@ def linked_classes(documents: DataFrame, classes: DataFrame, reps: DataFrame, pe
         refused = (no.select(F.col("a").alias("node"), "b").union(no.select("b", "a")).groupBy("node")
                    .agg(F.collect_set("b").alias("refused")))
         now = (members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).join(refused, "node", "left"))
-        forests *= 2  # so that the number of rounds is logarithmic in the size of a bucket
-        pairs = saved(large_bucket_pairs(large.join(apart, "key"), now, similarity, forests).distinct())
+        most *= 2  # so that the number of rounds is logarithmic in the size of a bucket
+        pairs = saved(large_bucket_pairs(large.join(apart, "key"), now, similarity, most).distinct())
         if pairs.isEmpty():
             return roots
         checked = checked.union(saved(checked_pairs(documents, classes, pairs, percent)))
