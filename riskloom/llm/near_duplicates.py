@@ -217,23 +217,24 @@ def large_bucket_pairs(bands: DataFrame, members: DataFrame, similarity: float,
             .groupBy("key", "i", "j").applyInArrow(lambda t: _propose(t, similarity, most), "a binary, b binary"))
 
 
-def linked_classes(documents: DataFrame, classes: DataFrame, reps: DataFrame, percent: int) -> DataFrame:
-    """(``node``, ``root``) of every class that is linked with another."""
-    spark, similarity = documents.sparkSession, percent / 100
+def _saved(table: DataFrame) -> DataFrame:
+    """The table written to the shared folder and read back, which also tells Spark its size."""
+    folder = run_folder(table.sparkSession, "near-duplicate-pairs")
+    table.write.parquet(folder)
+    return table.sparkSession.read.parquet(folder)
 
-    def saved(table: DataFrame) -> DataFrame:
-        folder = run_folder(spark, "near-duplicate-pairs")
-        table.write.parquet(folder)
-        return spark.read.parquet(folder)
 
-    bands = saved(shared_bands(reps))
-    members = reps.select("node", "n_shingles", "sketch")
-    first = members.withColumns({"root": F.col("node"), "refused": F.lit(None).cast("array<binary>")})
+def linked_classes(documents: DataFrame, classes: DataFrame, reps: DataFrame, percent: int) -> DataFrame:
+    """(``node``, ``root``) of every class that is linked with another."""
+    similarity = percent / 100
+    bands = _saved(shared_bands(reps))
     large, most = bands.filter(F.col("members") > SMALL_BUCKET), FORESTS
+    members = _saved(reps.select("node", "n_shingles", "sketch").join(large.select("node"), "node", "left_semi"))
+    first = members.withColumns({"root": F.col("node"), "refused": F.lit(None).cast("array<binary>")})
     # near copies share most bands; one band each links nearly all of them
     one_each = large.groupBy("node").agg(F.max(F.struct("members", "key")).alias("m")).select("node", "m.*")
     pairs = small_bucket_pairs(bands, similarity).union(large_bucket_pairs(one_each, first, similarity)).distinct()
-    checked = saved(checked_pairs(documents, classes, pairs, percent))
+    checked = _saved(checked_pairs(documents, classes, pairs, percent))
     while True:
         roots = components(checked.filter("linked"))
         named = large.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -243,10 +244,10 @@ def linked_classes(documents: DataFrame, classes: DataFrame, reps: DataFrame, pe
                    .agg(F.collect_set("b").alias("refused")))
         now = (members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).join(refused, "node", "left"))
         most *= 2  # so that the number of rounds is logarithmic in the size of a bucket
-        pairs = saved(large_bucket_pairs(large.join(apart, "key"), now, similarity, most).distinct())
+        pairs = _saved(large_bucket_pairs(large.join(apart, "key"), now, similarity, most).distinct())
         if pairs.isEmpty():
             return roots
-        checked = checked.union(saved(checked_pairs(documents, classes, pairs, percent)))
+        checked = checked.union(_saved(checked_pairs(documents, classes, pairs, percent)))
 
 
 def _sets(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -258,7 +259,8 @@ def _sets(batch: pa.RecordBatch) -> pa.RecordBatch:
 def checked_pairs(documents: DataFrame, classes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs with ``linked``: whether their full sets have ``100 * intersection >= percent * union``."""
     ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    wanted = ends.join(classes, "node").select(F.col("doc_id").alias("id")).distinct()
+    # a short list of documents is sent to the texts, so that these are not shuffled
+    wanted = _saved(ends.join(classes, "node").select(F.col("doc_id").alias("id")).distinct())
     texts = documents.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
     sets = map_batches(texts.select("text"), _sets, "node binary, items binary").dropDuplicates(["node"])
 
