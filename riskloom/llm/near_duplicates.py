@@ -243,7 +243,7 @@ def linked_classes(documents: DataFrame, classes: DataFrame, reps: DataFrame, pe
         refused = (no.select(F.col("a").alias("node"), "b").union(no.select("b", "a")).groupBy("node")
                    .agg(F.collect_set("b").alias("refused")))
         now = (members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).join(refused, "node", "left"))
-        most *= 2  # so that the number of rounds is logarithmic in the size of a bucket
+        most *= 8  # few rounds, as each sends the members of large buckets to their tasks again
         pairs = _saved(large_bucket_pairs(large.join(apart, "key"), now, similarity, most).distinct())
         if pairs.isEmpty():
             return roots
