@@ -42,6 +42,11 @@ def any_filled_text(columns: Iterable[str], available: Iterable[str]) -> Column:
     )
 
 
+def any_filled(columns: Iterable[str], available: Iterable[str]) -> Column:
+    """True when any existing listed column of any type has a value; an empty text is none."""
+    return any_of(F.coalesce(F.col(c).cast("string") != "", F.lit(False)) for c in present(columns, available))
+
+
 def sum_present(columns: Iterable[str]) -> Column:
     """Sum of the non-null values; null when every value is null."""
     cols = [F.col(c) for c in columns]

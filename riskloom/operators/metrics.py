@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom import presets as P
-from riskloom.functions.random import fast_uniform, poisson_inverse_cdf, uniform
+from riskloom.functions.random import fast_uniform, poisson_draw, poisson_inverse_cdf, uniform
 
 GROUP = ("target", "model")
 METRICS = ("accuracy", "precision", "recall", "f1", "roc_auc", "pr_auc")
@@ -121,19 +121,21 @@ def per_score_counts(df: DataFrame, group: Sequence[str], weight: str | None = N
                      replicates: int | None = None, seed: int = P.SEED) -> tuple[DataFrame, list[str]]:
     """(Weighted) positives and negatives per (group, [replicate], score range, score).
 
-    With ``replicates`` every row is expanded to replicates b = 1..B with a Poisson(1)
-    weight; zero weights are dropped before the shuffle and the expansion is combined
-    map-side, so the shuffle carries one row per distinct (group, b, score) per task.
+    With ``replicates``, each row counts Poisson(1) times in every replicate b = 1..B. The rows of one
+    score and label together count Poisson(their number) times, so one draw serves them all and only distinct
+    scores are copied.
     """
     g = list(group)
-    ranged = _with_score_range(df, g)
-    if replicates:
-        ranged = bootstrap_weights(ranged, replicates, seed, keep_zero=False, fast=True)
-        weight, g = "weight", g + ["b"]
     w = _w(weight)
     pos = F.when(F.col("label") == 1, w).otherwise(0.0)
     neg = F.when(F.col("label") == 1, 0.0).otherwise(w)
-    return ranged.groupBy(*g, "_range", "score").agg(F.sum(pos).alias("pos"), F.sum(neg).alias("neg")), g
+    per = _with_score_range(df, g).groupBy(*g, "_range", "score").agg(F.sum(pos).alias("pos"), F.sum(neg).alias("neg"))
+    if replicates:
+        per = per.withColumn("b", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
+        u = lambda salt: fast_uniform(F.col("b"), *[F.col(c) for c in g], F.col("score"), F.lit(salt), seed=seed)
+        per = per.withColumns({c: poisson_draw(F.col(c), u(c), u(f"{c}2")) for c in ("pos", "neg")}).filter("pos + neg > 0")
+        g = g + ["b"]
+    return per, g
 
 
 def score_points(df: DataFrame, group: Sequence[str], weight: str | None = None) -> DataFrame:
@@ -222,21 +224,11 @@ def compare_models(df: DataFrame, within: str = "target", group: Sequence[str] =
 
 # ------------------------------------------------------------------------------------ bootstrap
 
-def poisson_weight(replicate: Column, key: Column, seed: int = P.SEED) -> Column:
-    """Repeatable Poisson(1) weight of a row in a replicate, by inverse CDF at U(seed:b:key)."""
-    return poisson_inverse_cdf(uniform(key, replicate, seed))
-
-
-def bootstrap_weights(df: DataFrame, replicates: int, seed: int = P.SEED, keep_zero: bool = True,
-                      fast: bool = False) -> DataFrame:
-    """Rows exploded over replicates b = 1..B with a Poisson(1) weight; weight 0 is out of bag.
-
-    The default draw is U(seed:b:key) through md5, reproducible outside Spark; ``fast`` uses
-    xxhash64 instead, for internal resampling where only repeatability matters."""
+def bootstrap_weights(df: DataFrame, replicates: int, seed: int = P.SEED) -> DataFrame:
+    """Rows exploded over replicates b = 1..B with a Poisson(1) weight; weight 0 is out of bag. The draw is
+    U(seed:b:key) through md5, reproducible outside Spark."""
     ex = df.select("*", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("b"))
-    u = fast_uniform(F.col("b"), F.col(P.KEY), seed=seed) if fast else uniform(F.col(P.KEY), F.col("b"), seed)
-    ex = ex.withColumn("weight", poisson_inverse_cdf(u))
-    return ex if keep_zero else ex.filter(F.col("weight") > 0)
+    return ex.withColumn("weight", poisson_inverse_cdf(uniform(F.col(P.KEY), F.col("b"), seed)))
 
 
 def metrics_from_score_counts(per: DataFrame, group: Sequence[str], threshold: float = 0.5) -> DataFrame:
@@ -254,7 +246,7 @@ def metrics_from_score_counts(per: DataFrame, group: Sequence[str], threshold: f
 
 def replicate_metrics(df: DataFrame, replicates: int = 200, group: Sequence[str] = GROUP, seed: int = P.SEED) -> DataFrame:
     """The six metrics per (group, replicate) on Poisson-weighted rows."""
-    per, g = per_score_counts(df.select(*group, P.KEY, "label", "score"), group, replicates=replicates, seed=seed)
+    per, g = per_score_counts(df.select(*group, "label", "score"), group, replicates=replicates, seed=seed)
     return metrics_from_score_counts(per, g)
 
 

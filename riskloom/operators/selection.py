@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom import presets as P
-from riskloom.functions.random import fast_uniform, poisson_inverse_cdf, uniform
+from riskloom.functions.random import poisson_inverse_cdf, uniform
 from riskloom.operators import metrics as MT
 from riskloom.operators import models as M
 from riskloom.operators.ordering import positions
@@ -179,38 +179,54 @@ def fit_pca_logistic(table: DataFrame, features: Sequence[str], label: str = "la
 
 # ------------------------------------------------------------------------ permutation importance
 
-def permuted_copies(rows: DataFrame, features: Sequence[str], repeats: int, seed: int = P.SEED) -> DataFrame:
-    """For each (feature, repeat), every row with that feature's value taken from another row
-    of a repeatable random permutation; other features unchanged.
-
-    A permutation pairs the row at position p in key order with the row at position p in
-    U(repeat, feature, key) order; positions come from range-split running counts and the
-    pairing is an equi-join on (feature, repeat, position)."""
-    combos = F.array(*[F.struct(F.lit(f).alias("feature"), F.lit(r).alias("rep")) for f in features for r in range(1, repeats + 1)])
-    ex = rows.select("*", F.explode(combos).alias("_c")).select("*", "_c.feature", "_c.rep").drop("_c")
-    ex = ex.withColumn("_kk", F.col(P.KEY).cast("double"))
-    ex = ex.withColumn("_u", fast_uniform(F.col("feature"), F.col("rep"), F.col(P.KEY), seed=seed))
-    by_key = positions(ex, ["feature", "rep"], ["_kk", P.KEY], name="_pos")
-    donor_val = F.lit(None).cast("double")
-    for f in features:
-        donor_val = F.when(F.col("feature") == f, F.col(f)).otherwise(donor_val)
-    donors = positions(ex.select("feature", "rep", P.KEY, "_u", donor_val.alias("_val")), ["feature", "rep"], ["_u", P.KEY], name="_pos")
-    j = by_key.join(donors.select("feature", "rep", "_pos", "_val"), ["feature", "rep", "_pos"])
-    return j.withColumns({f: F.when(F.col("feature") == f, F.col("_val")).otherwise(F.col(f)) for f in features}).drop("_val", "_pos", "_u", "_kk")
+def with_donors(rows: DataFrame, features: Sequence[str], repeats: int) -> DataFrame:
+    """Every row once per repeat r = 1, 2, ... with the features of another row as ``_donor``.
+
+    The i-th row by key is paired with the i-th row by the MD5 of 'r:key' (ties by key). One pairing
+    serves all features; positions come from range-split running counts, so no task ranks a whole repeat."""
+    by_key = positions(rows.withColumn("_kk", F.col(P.KEY).cast("double")), [], ["_kk", P.KEY], name="_pos").drop("_kk")
+    dealt = rows.select(P.KEY, F.struct(*features).alias("_donor"), F.explode(F.sequence(F.lit(1), F.lit(repeats))).alias("rep"))
+    dealt = dealt.withColumn("_md5", F.md5(F.concat_ws(":", F.col("rep").cast("string"), F.col(P.KEY).cast("string"))))
+    dealt = dealt.withColumn("_u", F.conv(F.substring("_md5", 1, 12), 16, 10).cast("double"))
+    donors = positions(dealt, ["rep"], ["_u", "_md5", P.KEY], name="_pos")
+    return by_key.join(donors.select("rep", "_pos", "_donor"), "_pos").drop("_pos")
+
+
+def permuted_copies(rows: DataFrame, features: Sequence[str], repeats: int) -> DataFrame:
+    """For each (feature, repeat), every row with that feature's value taken from its donor; other features unchanged."""
+    paired = with_donors(rows, features, repeats).select("*", F.explode(F.array(*map(F.lit, features))).alias("feature"))
+    return paired.withColumns({f: F.when(F.col("feature") == f, F.col(f"_donor.{f}")).otherwise(F.col(f)) for f in features}).drop("_donor")
 
 
 def permutation_importance(model: PipelineModel, rows: DataFrame, features: Sequence[str], repeats: int = 10,
-                           label: str = "label", seed: int = P.SEED) -> DataFrame:
+                           label: str = "label") -> DataFrame:
     """Mean and population std of the ROC AUC lost when each feature is shuffled."""
     base = MT.curve_areas(M.score(model, rows, keep=(label,)).withColumnRenamed(label, "label").withColumn("_g", F.lit(1)), ["_g"])
     base_auc = base.select("roc_auc").scalar()
-    perm = permuted_copies(rows, features, repeats, seed)
-    scored = M.score(model, perm, keep=("feature", "rep", label)).withColumnRenamed(label, "label")
+    scored = M.score(model, permuted_copies(rows, features, repeats), keep=("feature", "rep", label)).withColumnRenamed(label, "label")
     aucs = MT.curve_areas(scored, ["feature", "rep"])
     drops = aucs.select("feature", (base_auc - F.col("roc_auc")).alias("drop"))
     return drops.groupBy("feature").agg(F.avg("drop").alias("importance_mean"), F.stddev_pop("drop").alias("importance_std"))
 
 
+def linear_permutation_importance(rows: DataFrame, features: Sequence[str], coefs: Sequence[float], intercept: float,
+                                  repeats: int = 10) -> DataFrame:
+    """Per feature of a linear model: ROC AUC of all rows, its mean over the repeats with the feature shuffled, and mean
+    and population std of the loss; null if only one class occurs. Scores are plain column arithmetic."""
+    def score(shuffled: str | None = None) -> Column:
+        total = F.lit(float(intercept))
+        for f, b in zip(features, coefs):
+            total = total + F.lit(float(b)) * F.col(f"_donor.{f}" if f == shuffled else f)
+        return F.round(total, 10)  # equal sums may differ in their last digits, but count as ties
+
+    whole = MT.curve_areas(rows.select(F.lit(1).alias("_g"), "label", score().alias("score")), ["_g"]).select(F.col("roc_auc").alias("auc"))
+    each = F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), score(f).alias("score")) for f in features]))
+    aucs = MT.curve_areas(with_donors(rows, features, repeats).select("rep", "label", each), ["feature", "rep"])
+    aucs = aucs.withColumn("auc", whole.scalar())
+    return aucs.groupBy("feature").agg(F.first("auc").alias("auc"), F.avg("roc_auc").alias("shuffled_auc"),
+                                       F.avg(F.col("auc") - F.col("roc_auc")).alias("importance_mean"), F.stddev_pop("roc_auc").alias("importance_std"))
+
+
 def importance_significance(imp: DataFrame, top_n: int = 20) -> DataFrame:
     """Top features by mean importance, flagged when zero lies outside mean ± standard
     deviation."""

@@ -128,7 +128,7 @@ def encode_detected(spark: SparkSession, data_dir: str) -> DataFrame:
     others as the indicator of the patient's own value."""
     categorical = {r["column"] for r in detect_categorical(spark, data_dir).filter("categorical").collect()}
     idx = _index_rows(spark, data_dir)
-    return transform.encode_values(idx, [c for c in idx.columns if c in categorical and c not in P.IDENTIFIER_COLUMNS])
+    return transform.encode_values(idx, [c for c in idx.columns if c in categorical and c not in P.CONTACT_COLUMNS])
 
 
 # ------------------------------------------------------------------------------------- scaling

@@ -157,6 +157,9 @@ IDENTIFIER_COLUMNS = (
     "gp_phone",
 )
 
+# Identifiers that say who or where a patient is; without them, rows still tell age, gender and language.
+CONTACT_COLUMNS = ("mrn", "admission_id", "surname", "first_name", "dob", "pcode", "phone1", "email", "gp_name")
+
 # Columns the feature table starts from (score1 is the export's own column).
 FEATURE_COLUMNS = (
     "record_id",

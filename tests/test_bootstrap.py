@@ -1,5 +1,5 @@
-"""Bootstrap replicate metrics and intervals equal a numpy brute force given the same
-Poisson weights."""
+"""Bootstrap replicate metrics and intervals equal a numpy brute force given the same draws, and the
+draws are those of resampled rows."""
 
 import numpy as np
 import pandas as pd
@@ -54,23 +54,49 @@ def _metrics(label, score, w):
 
 @pytest.fixture(scope="module")
 def brute(spark):
-    from riskloom.operators.metrics import bootstrap_weights
+    """Metrics of every replicate by numpy, from the replicates' numbers of positives and negatives per score."""
+    from riskloom.operators.metrics import GROUP, per_score_counts
 
     scored = _scored(spark)
     pdf = scored.toPandas()
-    weights = bootstrap_weights(scored.select("record_id"), B, fast=True).toPandas()
-    wide = weights.pivot(index="record_id", columns="b", values="weight")
+    counts = per_score_counts(scored, GROUP, replicates=B)[0].toPandas()
     reps = []
-    for (t, m), g in pdf.groupby(["target", "model"]):
-        lab, sc = g["label"].to_numpy(), g["score"].to_numpy()
-        for b in range(1, B + 1):
-            w = wide.loc[g["record_id"], b].to_numpy().astype(float)
-            reps.append({"target": t, "model": m, "b": b, **_metrics(lab, sc, w)})
+    for (t, m, b), g in counts.groupby(["target", "model", "b"]):
+        label, score = np.repeat([1, 0], len(g)), np.tile(g["score"].to_numpy(), 2)
+        reps.append({"target": t, "model": m, "b": b, **_metrics(label, score, np.concatenate([g["pos"], g["neg"]]))})
     point = [{"target": t, "model": m, **_metrics(g["label"].to_numpy(), g["score"].to_numpy(), np.ones(len(g)))}
              for (t, m), g in pdf.groupby(["target", "model"])]
     return scored, pd.DataFrame(reps), pd.DataFrame(point)
 
 
+def test_draws_for_many_rows_are_poisson(spark):
+    from pyspark.sql import functions as F
+
+    from riskloom.functions.random import fast_uniform, poisson_draw
+
+    means = [0, 1, 3, 16, 17, 400]
+    u = lambda salt: fast_uniform(F.col("id"), F.col("m"), F.lit(salt))
+    draws = spark.range(40_000).select("id", F.explode(F.array(*[F.lit(float(m)) for m in means])).alias("m"))
+    draws = draws.select("m", poisson_draw(F.col("m"), u("a"), u("b")).alias("x")).toPandas()
+    rng = np.random.default_rng(5)
+    for m, g in draws.groupby("m"):
+        want = rng.poisson(m, 400_000)
+        assert abs(g["x"].mean() - m) <= 0.03 * np.sqrt(m) and abs(g["x"].std() - np.sqrt(m)) <= 0.03 * np.sqrt(m)
+        assert np.abs(np.percentile(g["x"], [2.5, 16, 50, 84, 97.5]) - np.percentile(want, [2.5, 16, 50, 84, 97.5])).max() <= 1
+
+
+def test_intervals_are_those_of_resampled_rows(spark):
+    from riskloom.operators.metrics import METRICS, evaluate_with_ci
+
+    scored = _scored(spark).filter("model = 'm1'")
+    pdf, rng = scored.toPandas(), np.random.default_rng(3)
+    label, score = pdf["label"].to_numpy(), pdf["score"].to_numpy()
+    reps = pd.DataFrame([_metrics(label, score, rng.poisson(1, len(pdf)).astype(float)) for _ in range(1500)])
+    got = evaluate_with_ci(scored, 1500).toPandas().set_index("metric")
+    for metric in METRICS:
+        assert np.abs(np.percentile(reps[metric], [2.5, 97.5]) - got.loc[metric, ["lo", "hi"]].astype(float)).max() < 0.02
+
+
 def test_replicate_metrics_match(spark, brute):
     from compare import assert_same
     from riskloom.operators.metrics import METRICS, replicate_metrics
