@@ -8,14 +8,12 @@ mutual information, term types) is a DataFrame plan rather than driver code.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -116,40 +114,22 @@ def rank_importance(table: DataFrame, value_col: str = "importance", name_col: s
     return table.select(name_col, value_col, F.row_number().over(w).cast("int").alias("rank"))
 
 
-# -------------------------------------------------------------------------------------- lasso
-
-def standardized(df: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """z-scores by population std (std 0 -> 0), from one aggregate of means and stds."""
-    st = df.agg(*[F.avg(f).alias(f"{f}__m") for f in features], *[F.stddev_pop(f).alias(f"{f}__s") for f in features]).first()
-    cols = []
-    for f in features:
-        m, s = st[f"{f}__m"], st[f"{f}__s"]
-        cols.append((F.lit(0.0) if not s else (F.col(f) - F.lit(m)) / F.lit(s)).alias(f))
-    return df.select(P.KEY, *keep, *cols)
-
-
-def fit_lasso(df: DataFrame, features: Sequence[str], label: str, alpha: float = 0.1) -> tuple[list[float], float]:
-    """L1 linear model minimising (1/2n) RSS + alpha * |beta|_1 on z-scored features."""
-    z = standardized(df, features, keep=[label])
-    z = z.withColumn(label, F.col(label).cast("double"))
-    lin = LinearRegression(featuresCol=FEATURES_VEC, labelCol=label, regParam=alpha, elasticNetParam=1.0,
-                           standardization=False, fitIntercept=True, maxIter=1000, tol=1e-12, solver="l-bfgs")
-    model = Pipeline(stages=[assembler(features), lin]).fit(z)
-    lm = model.stages[-1]
-    return list(lm.coefficients.toArray()), float(lm.intercept)
-
-
 # ------------------------------------------------------------------------------------- forest
 
-def fit_forest(df: DataFrame, features: Sequence[str], label: str, weight_col: str | None = None, num_trees: int = 200,
-               max_depth: int = 15, seed: int = P.SEED, subset: str = "sqrt", min_instances: int = 1,
-               max_bins: int = 32) -> PipelineModel:
+def forest_pipeline(features: Sequence[str], label: str, weight_col: str | None = None, num_trees: int = 200,
+                    max_depth: int = 15, seed: int = P.SEED, subset: str = "sqrt", min_instances: int = 1,
+                    max_bins: int = 32) -> Pipeline:
     rf = RandomForestClassifier(featuresCol=FEATURES_VEC, labelCol=label, numTrees=num_trees, maxDepth=max_depth,
                                 seed=seed, featureSubsetStrategy=subset, minInstancesPerNode=min_instances,
                                 maxBins=max_bins)
     if weight_col:
         rf.setWeightCol(weight_col)
-    return Pipeline(stages=[assembler(features), rf]).fit(df)
+    return Pipeline(stages=[assembler(features), rf])
+
+
+def fit_forest(df: DataFrame, features: Sequence[str], label: str, *args, **settings) -> PipelineModel:
+    """A fitted ``forest_pipeline``."""
+    return forest_pipeline(features, label, *args, **settings).fit(df)
 
 
 def forest_importance(model: PipelineModel, features: Sequence[str], spark) -> DataFrame:
@@ -202,7 +182,3 @@ def mutual_information(df: DataFrame, features: Sequence[str], label: str, n_bin
     term = (F.col("n_by") / F.col("n")) * F.log(F.col("n_by") * F.col("n") / (F.col("n_b") * F.col("n_y")))
     mi = cells.groupBy("feature").agg(F.sum(term).alias("mi"))
     return rank_importance(mi, "mi")
-
-
-def sigmoid(x: float) -> float:
-    return 1.0 / (1.0 + math.exp(-x))

@@ -198,12 +198,11 @@ def permuted_copies(rows: DataFrame, features: Sequence[str], repeats: int) -> D
     return paired.withColumns({f: F.when(F.col("feature") == f, F.col(f"_donor.{f}")).otherwise(F.col(f)) for f in features}).drop("_donor")
 
 
-def permutation_importance(model: PipelineModel, rows: DataFrame, features: Sequence[str], repeats: int = 10,
-                           label: str = "label") -> DataFrame:
-    """Mean and population std of the ROC AUC lost when each feature is shuffled."""
-    base = MT.curve_areas(M.score(model, rows, keep=(label,)).withColumnRenamed(label, "label").withColumn("_g", F.lit(1)), ["_g"])
-    base_auc = base.select("roc_auc").scalar()
-    scored = M.score(model, permuted_copies(rows, features, repeats), keep=("feature", "rep", label)).withColumnRenamed(label, "label")
+def permutation_importance(score: Callable[..., DataFrame], rows: DataFrame, features: Sequence[str], repeats: int = 10) -> DataFrame:
+    """Mean and population std of the ROC AUC lost when each feature is shuffled, for any model: ``score(rows, keep)`` gives
+    the columns ``keep`` and the ``score`` of rows with a ``label``."""
+    base_auc = MT.curve_areas(score(rows, ("label",)).withColumn("_g", F.lit(1)), ["_g"]).select("roc_auc").scalar()
+    scored = score(permuted_copies(rows, features, repeats), ("feature", "rep", "label"))
     aucs = MT.curve_areas(scored, ["feature", "rep"])
     drops = aucs.select("feature", (base_auc - F.col("roc_auc")).alias("drop"))
     return drops.groupBy("feature").agg(F.avg("drop").alias("importance_mean"), F.stddev_pop("drop").alias("importance_std"))
@@ -238,30 +237,6 @@ def importance_significance(imp: DataFrame, top_n: int = 20) -> DataFrame:
 
 # ------------------------------------------------------------------------- forward selection
 
-def forward_select(table: DataFrame, features: Sequence[str], make_fit: Callable[[Sequence[str]], FitFn],
-                   max_features: int = 10, k: int = 3, label: str = "label", window: int = 10) -> DataFrame:
-    """Add, round by round, the feature whose k-fold mean ROC AUC is best (ties by name); stop
-    when no candidate is left, at ``max_features``, or when the score falls below the score
-    ``window`` rounds earlier. Returns (feature, score, rank) in selection order."""
-    folded = with_folds(table, label, k, salt="select")
-    chosen: list[str] = []
-    scores: list[float] = []
-    while len(chosen) < min(max_features, len(features)):
-        remaining = [f for f in features if f not in chosen]
-        cands = {f: make_fit(chosen + [f]) for f in remaining}
-        res = _search_folded(folded, cands, k, label)
-        best = res.filter(F.col("rank") == 1).first()
-        if best is None or best["mean_auc"] is None:
-            break
-        if len(scores) >= window and best["mean_auc"] < scores[-window]:
-            break
-        chosen.append(best["candidate"])
-        scores.append(float(best["mean_auc"]))
-    spark = table.sparkSession
-    return spark.createDataFrame([(f, s, i + 1) for i, (f, s) in enumerate(zip(chosen, scores))],
-                                 "feature string, score double, rank int")
-
-
 def _search_folded(folded: DataFrame, candidates: dict[str, FitFn], k: int, label: str) -> DataFrame:
     tasks = []
     for name, fit in candidates.items():

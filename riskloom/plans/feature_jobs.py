@@ -262,17 +262,16 @@ def dummy_names(column: str, levels) -> dict:
     return out
 
 
-def feature_table(export: DataFrame, labels: DataFrame, codes: DataFrame | None = None, max_ratio: float = 19.0) -> DataFrame:
-    """Export -> model-ready table: eligible index visits, unit fix, ICU flag, imputation plan,
+def model_features(export: DataFrame, codes: DataFrame | None = None, max_ratio: float = 19.0) -> DataFrame:
+    """Export -> model-ready features: eligible index visits, unit fix, ICU flag, imputation plan,
     selected columns with strings encoded, comorbidity flags that pass the near-zero-variance
-    rule, external code counts (missing -> 0), constant columns dropped, and the four labels
-    (missing -> 0)."""
+    rule, external code counts (missing -> 0), constant columns dropped."""
     from riskloom.operators import cohort, profile
 
     idx = cohort.eligible_index_rows(export, [c for c in export.columns if c not in (P.KEY, P.EVENT, P.EXPORTED_AT)])
     idx = idx.withColumn("height", transform.normalize_height(F.col("height")))
     idx = idx.withColumn(P.ICU_DATE, F.col(P.ICU_DATE).isNotNull().cast("int"))
-    clean = transform.impute_plan(idx)
+    clean = transform.impute_plan(idx, median=P.MEDIAN_FEATURES)
     selected = [c for c in P.FEATURE_COLUMNS if c in clean.columns]
     table = materialize(clean.select(*selected))  # every text column below asks it for its levels
     text_cols = [c for c, t in table.dtypes if t == "string"]
@@ -295,8 +294,12 @@ def feature_table(export: DataFrame, labels: DataFrame, codes: DataFrame | None
         table = table.join(codes.select(P.KEY, *counted).dropDuplicates([P.KEY]), P.KEY, "left").fillna(0, counted)
     numeric = [c for c in table.columns if c != P.KEY]
     constants = [r["column"] for r in profile.constant_columns(table, numeric).collect() if r["dropped"]]
-    table = table.drop(*constants)
-    return attach_labels(table, labels)
+    return table.drop(*constants)
+
+
+def feature_table(export: DataFrame, labels: DataFrame, codes: DataFrame | None = None) -> DataFrame:
+    """The model-ready features with the four labels (missing -> 0)."""
+    return attach_labels(model_features(export, codes), labels)
 
 
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,9 +77,10 @@ def attribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_lasso(spark: SparkSession, data_dir: str) -> DataFrame:
-    """L1 linear model (alpha 0.1) of dd_3month on z-scored features: its coefficients."""
-    table = model_table(spark, data_dir)
-    coefs, intercept = M.fit_lasso(table, FEATURES, "label", alpha=0.1)
+    """L1 linear model (alpha 0.1) of dd_3month on the features in their own units: its coefficients."""
+    from riskloom.operators.linear_search import fit_lasso as fit
+
+    coefs, intercept = fit(model_table(spark, data_dir), FEATURES, "label", alpha=0.1)
     return M.coefficients_table(spark, FEATURES, coefs, intercept)
 
 
@@ -222,7 +223,7 @@ def _permutation(spark: SparkSession, data_dir: str, repeats: int = 10):
 
     table = model_table(spark, data_dir)
     model = _logistic_fit(C=1.0)(table.filter(train_mask()))
-    return S.permutation_importance(model, table.filter(~train_mask()), FEATURES, repeats)
+    return S.permutation_importance(lambda rows, keep: M.score(model, rows, keep), table.filter(~train_mask()), FEATURES, repeats)
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,40 +278,13 @@ def fit_gam(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_gam(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Coarse grid (5 or 10 splines x lambda 0.01, 0.1, 1) then a fine grid around the best
-    (splines -2/0/+2 x lambda halved/same/doubled), by five-fold ROC AUC; all settings and
-    folds of a stage are solved together."""
+    """Coarse grid over spline count and penalty, then a fine one around the best, by five-fold ROC AUC."""
     from riskloom.operators import gam as G
-    from riskloom.operators import metrics as MT
     from riskloom.operators import selection as S
 
-    table = model_table(spark, data_dir)
-    folded = S.with_folds(table, "label", k)
-    base = G.make_spec(folded, FEATURES)
-
-    def stage(settings, name):
-        fits, names = [], []
-        for n_spl, lam in settings:
-            for f in range(k):
-                fits.append(G.FitTask(G.with_splines(base, n_spl), lam, f))
-                names.append(f"splines={n_spl},lambda={lam:g}")
-        betas = G.fit_many(folded, fits)
-        scored = G.cv_scores(folded, fits, betas, names)
-        aucs = MT.curve_areas(scored, ["candidate", "fold"])
-        return aucs.groupBy("candidate").agg(F.avg("roc_auc").alias("mean_auc"), F.stddev_pop("roc_auc").alias("std_auc")) \
-            .withColumn("stage", F.lit(name)), dict(zip(names, [(fits[i].spec, fits[i].lam) for i in range(len(fits))]))
-
-    coarse_settings = [(n, lam) for n in (5, 10) for lam in (0.01, 0.1, 1.0)]
-    coarse, _ = stage(coarse_settings, "coarse")
-    best = coarse.orderBy(F.col("mean_auc").desc_nulls_last(), "candidate").first()["candidate"]
-    n_best = int(best.split(",")[0].split("=")[1])
-    lam_best = float(best.split(",")[1].split("=")[1])
-    fine_settings = [(max(4, n_best + d), lam_best * m) for d in (-2, 0, 2) for m in (0.5, 1.0, 2.0)]
-    fine, _ = stage(fine_settings, "fine")
-    both = coarse.unionByName(fine)
-    from pyspark.sql import Window
-    w = Window.orderBy(F.col("mean_auc").desc_nulls_last(), F.col("stage"), F.col("candidate"))
-    return both.select("stage", "candidate", "mean_auc", "std_auc", F.row_number().over(w).cast("int").alias("rank"))
+    found = G.search_settings(S.with_folds(model_table(spark, data_dir), "label", k), FEATURES, k)
+    rows = [(stage, f"splines={n},lambda={lam:g}", mean, std, i) for i, (stage, n, lam, mean, std) in enumerate(found, start=1)]
+    return spark.createDataFrame(rows, "stage string, candidate string, mean_auc double, std_auc double, rank int")
 
 
 def model_agnostic_attributions(spark: SparkSession, data_dir: str, background_rows: int = 100) -> DataFrame:

@@ -183,6 +183,9 @@ FEATURE_COLUMNS = (
     "score1",
 )
 
+# Of these, the imputation plan leaves gaps only here; models take the median.
+MEDIAN_FEATURES = ("cci_total",)
+
 # Excluded external code (a procedure code that leaks the outcome).
 EXCLUDED_CODES = ("Y9224",)
 

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators import models as M
+from riskloom.operators.linear_search import fit_lasso
 from riskloom.plans import model_jobs
 
 
@@ -45,10 +46,9 @@ def test_logistic_matches_newton(spark, table):
 
 
 def lasso_cd(X, y, alpha, iters=5000):
-    """Coordinate descent for (1/2n) RSS + alpha |beta|_1 on z-scored X, intercept free."""
+    """Coordinate descent for (1/2n) RSS + alpha |beta|_1 on X in its own units, intercept free."""
     n, p = X.shape
-    Z = (X - X.mean(0)) / np.where(X.std(0) == 0, 1, X.std(0))
-    Z[:, X.std(0) == 0] = 0
+    Z = X - X.mean(0)
     b = np.zeros(p)
     b0 = y.mean()
     for _ in range(iters):
@@ -61,16 +61,16 @@ def lasso_cd(X, y, alpha, iters=5000):
         b0 = (y - Z @ b).mean()
         if np.abs(b - old).max() < 1e-12:
             break
-    return b0, b
+    return b0 - X.mean(0) @ b, b
 
 
 @pytest.mark.parametrize("alpha", [0.1, 0.01])
 def test_lasso_matches_coordinate_descent(table, alpha):
     X, y = _xy(table)
     want0, want = lasso_cd(X, y, alpha)
-    coefs, intercept = M.fit_lasso(table, model_jobs.FEATURES, "label", alpha=alpha)
-    assert abs(intercept - want0) < 1e-4
-    assert np.allclose(coefs, want, atol=1e-4), (coefs, want)
+    coefs, intercept = fit_lasso(table, model_jobs.FEATURES, "label", alpha=alpha)
+    assert abs(intercept - want0) < 1e-6
+    assert np.allclose(coefs, want, atol=1e-8) and any(coefs), (coefs, want)
 
 
 def test_linear_attributions_add_up_to_log_odds(spark, table):

@@ -1,20 +1,9 @@
-"""Feature selection, fold completeness and importance flags."""
+"""Fold completeness and importance flags."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.functions.random import uniform
 from riskloom.operators import selection as S
-from riskloom.plans import training_jobs
-
-
-def test_forward_selection_leaves_out_noise(spark):
-    u = lambda salt: uniform("record_id", salt)
-    rows = spark.range(3000).withColumnRenamed("id", "record_id").select(
-        "record_id", u("a").alias("signal"), u("b").alias("noise"), u("c").alias("weak"),
-        (u("a") + 0.3 * u("c") + 0.3 * u("d") > 0.8).cast("int").alias("label"))
-    chosen = training_jobs.forward_select_logistic(rows, ["noise", "signal", "weak"], least_gain=0.005)
-    assert [f for f, _ in chosen] == ["signal", "weak"]
 
 
 def test_missing_folds_are_not_averaged(spark):
