@@ -57,25 +57,6 @@ def poisson_inverse_cdf(u: Column, mean: float = 1.0) -> Column:
     return expr.otherwise(F.lit(k + 1)).cast("int")
 
 
-POISSON_TABLE = 16  # up to this mean, sums of Poisson(1) draws come from exact tables
-
-
-def poisson_draw(mean: Column, u1: Column, u2: Column) -> Column:
-    """A Poisson draw with a whole-number mean, from two independent uniforms. Small means use the inverse of the exact
-    distribution, larger ones a normal draw corrected for skewness."""
-    tables = []
-    for m in range(POISSON_TABLE + 1):
-        term, total, cuts = math.exp(-m), 0.0, []
-        while m and (total := total + term) < 1 - 1e-13:
-            cuts.append(total)
-            term *= m / (len(cuts))
-        tables.append(F.array(*[F.lit(c) for c in cuts]) if cuts else F.array().cast("array<double>"))
-    exact = F.size(F.filter(F.element_at(F.array(*tables), F.least(mean, F.lit(POISSON_TABLE)).cast("int") + 1), lambda c: c < u1))
-    z = standard_normal(u1, u2)
-    large = F.greatest(F.round(mean + F.sqrt(mean) * z + (z * z - 1) / 6), F.lit(0.0))
-    return F.when(mean <= POISSON_TABLE, exact.cast("double")).otherwise(large)
-
-
 def standard_normal(u1: Column, u2: Column) -> Column:
     """Box-Muller: one N(0, 1) draw from two independent uniforms in (0, 1)."""
     return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2.0 * math.pi) * u2)
