@@ -262,7 +262,7 @@ def dummy_names(column: str, levels) -> dict:
     return out
 
 
-def model_features(export: DataFrame, codes: DataFrame | None = None, max_ratio: float = 19.0) -> DataFrame:
+def model_features(export: DataFrame, codes: DataFrame | None = None, max_ratio: float = 19.0, comorbidities: bool = True) -> DataFrame:
     """Export -> model-ready features: eligible index visits, unit fix, ICU flag, imputation plan,
     selected columns with strings encoded, comorbidity flags that pass the near-zero-variance
     rule, external code counts (missing -> 0), constant columns dropped."""
@@ -285,10 +285,11 @@ def model_features(export: DataFrame, codes: DataFrame | None = None, max_ratio:
         else:
             table = table.withColumns({name: F.coalesce((F.col(c) == F.lit(v)).cast("int"), F.lit(0))
                                        for name, v in dummy_names(c, levels[1:]).items()}).drop(c)
-    flags = rules.comorbidity_flags_wide(idx)
-    flag_cols = [c for c in flags.columns if c != P.KEY]
-    keep = [r["column"] for r in profile.near_zero_variance(flags, flag_cols, max_ratio).collect() if r["kept"]]
-    table = table.join(flags.select(P.KEY, *keep), P.KEY, "left")
+    if comorbidities:
+        flags = rules.comorbidity_flags_wide(idx)
+        flag_cols = [c for c in flags.columns if c != P.KEY]
+        keep = [r["column"] for r in profile.near_zero_variance(flags, flag_cols, max_ratio).collect() if r["kept"]]
+        table = table.join(flags.select(P.KEY, *keep), P.KEY, "left")
     if codes is not None:
         counted = [c for c in codes.columns if c != P.KEY and c not in P.EXCLUDED_CODES]
         table = table.join(codes.select(P.KEY, *counted).dropDuplicates([P.KEY]), P.KEY, "left").fillna(0, counted)
@@ -307,3 +308,34 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{run_folder(spark, 'feature-table')}/table"
     feature_table(R.read_export(spark, data_dir), R.read_labels(spark, data_dir), R.read_code_features(spark, data_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def severity_rows(export: DataFrame, labels: DataFrame, codes: DataFrame) -> DataFrame:
+    """Patients whose required values and BMI are known: BMI, intensive care, baseline score, nine severity classes, external
+    code counts as recorded (null without any) and the four labels."""
+    from riskloom.operators import cohort
+
+    idx = cohort.eligible_index_rows(export, [c for c in export.columns if c not in (P.KEY, P.EVENT, P.EXPORTED_AT)])
+    known = transform.drop_missing_rows(idx, P.REQUIRED_COLUMNS)
+    value = lambda c: F.when(~F.isnan(c), F.col(c))
+    derived = transform.bmi_from(value("weight"), transform.normalize_height(value("height")))
+    base = known.select(P.KEY, F.coalesce(value("bmi"), derived).alias("bmi"), F.col(P.ICU_DATE).isNotNull().cast("int").alias("icu"),
+                        F.coalesce(value("score1"), F.lit(0.0)).alias("score1")).filter("bmi is not null")
+    counted = [c for c in codes.columns if c != P.KEY and c not in P.EXCLUDED_CODES]
+    rows = base.join(rules.severity_classes(known), P.KEY).join(codes.select(P.KEY, *counted).dropDuplicates([P.KEY]), P.KEY, "left")
+    return attach_labels(rows, labels)
+
+
+def build_severity_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Severity classes and code counts with the labels. The model-ready table, which adds the encoded clinical features, fills
+    gaps and leaves out constant features, is written beside the returned rows."""
+    from riskloom.operators import profile
+
+    export, codes = R.read_export(spark, data_dir), R.read_code_features(spark, data_dir)
+    rows = materialize(severity_rows(export, R.read_labels(spark, data_dir), codes))
+    clinical = model_features(export, comorbidities=False)
+    table = rows.fillna(0).join(clinical.select(P.KEY, *[f"`{c}`" for c in clinical.columns if c not in (*rows.columns, P.ICU_DATE)]), P.KEY)
+    features = [c for c in table.columns if c not in (P.KEY, *P.TARGETS)]
+    constant = [r["column"] for r in profile.constant_columns(table, features).collect() if r["dropped"]]
+    table.drop(*constant).write.parquet(f"{run_folder(spark, 'severity-feature-table')}/table")
+    return rows
