@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 DEFAULT_RANGES = 64
 
 
-def _range_index(df: DataFrame, group_cols: Sequence[str], key: Column, n_ranges: int) -> DataFrame:
+def range_index(df: DataFrame, group_cols: Sequence[str], key: Column, n_ranges: int) -> DataFrame:
     """Attach ``_range``: the index of the approximate-quantile range holding ``key``.
 
     Equal keys always fall in the same range. The cut points are one small array per group.
@@ -61,7 +61,7 @@ def running_totals(
     if cut_groups:
         keyed = keyed.withColumn("_cgk", F.struct(*[F.col(c) for c in cut_groups]))
     gk = ["_gk"] if group_cols else []
-    ranged = _range_index(keyed, ["_cgk"] if cut_groups else [], key, n_ranges)
+    ranged = range_index(keyed, ["_cgk"] if cut_groups else [], key, n_ranges)
     part = gk + ["_range"]
     sums = ranged.groupBy(*part).agg(*[F.sum(c).alias(f"_rs_{c}") for c in sum_cols])
     w_ranges = Window.partitionBy(*gk).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

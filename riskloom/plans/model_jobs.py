@@ -287,15 +287,14 @@ def tune_gam(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     return spark.createDataFrame(rows, "stage string, candidate string, mean_auc double, std_auc double, rank int")
 
 
-def model_agnostic_attributions(spark: SparkSession, data_dir: str, background_rows: int = 100) -> DataFrame:
-    """Shapley attributions of the additive model's probability against 100 background rows."""
-    import numpy as np
+def background_rows(table: DataFrame, rows: int = 100):
+    """A repeatable sample of rows that stand for unknown feature values."""
+    return table.orderBy(uniform(F.col(P.KEY), "background"), F.col(P.KEY)).limit(rows).select(*FEATURES).toPandas()
+
 
+def model_agnostic_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shapley attributions of the additive model's probability against 100 background rows."""
     from riskloom.operators import gam as G
 
     table, spec, beta = _gam(spark, data_dir)
-    contribs = G.term_contributions(table, spec, beta)
-    bg_rows = (contribs.orderBy(uniform(F.col(P.KEY), "background"), F.col(P.KEY)).limit(background_rows)
-               .select(*[f"g_{t.feature}" for t in spec.terms]).collect())
-    background = np.array([[r[f"g_{t.feature}"] for t in spec.terms] for r in bg_rows])
-    return G.additive_shapley(contribs, spec, float(beta[0]), background)
+    return G.shapley_attributions(table, spec, beta, background_rows(table))[0]
