@@ -6,11 +6,12 @@ that touch marked words fall away, and this repeats until none is left. Passages
 An item counts as leaked where the marked words cover enough of it.
 
 The benchmark is the query set: it is sent to the tasks in blocks of bounded size, and every block
-meets all documents.
+meets all documents. Scripts written without spaces are compared by characters.
 """
 
 from __future__ import annotations
 
+import re
 import string
 
 import numpy as np
@@ -25,11 +26,17 @@ SEED_WORDS = 5
 BLOCK_BYTES = 4_000_000
 _TABLE_BITS = 22
 _PUNCTUATION = string.punctuation.encode()
+# Thai to Burmese, Khmer, kana, Chinese characters
+_WITHOUT_SPACES = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff])")
+_WIDE_MARKS = re.compile("[\u3000-\u303f\uff01-\uff0f\uff1a-\uff20]")
 
 
 def _hashes(text: str | None) -> np.ndarray:
     """Word hashes without regard to ASCII case and punctuation."""
-    return word_hashes((text or "").encode("utf-8", "surrogatepass").translate(None, _PUNCTUATION).lower().split())
+    text = text or ""
+    if not text.isascii():
+        text = _WITHOUT_SPACES.sub(r" \1 ", _WIDE_MARKS.sub(" ", text))
+    return word_hashes(text.encode("utf-8", "surrogatepass").translate(None, _PUNCTUATION).lower().split())
 
 
 def greedy_tiles(doc_at: np.ndarray, item_at: np.ndarray, length: int = SEED_WORDS) -> list[tuple[int, int, int]]:
@@ -51,12 +58,12 @@ def greedy_tiles(doc_at: np.ndarray, item_at: np.ndarray, length: int = SEED_WOR
 
 
 class _Items:
-    """Seeds of a block of benchmark items, sorted by hash."""
+    """Seeds of ``length`` words of benchmark items (name, word hashes), sorted by hash."""
 
-    def __init__(self, rows: list):
-        seeds = [window_hashes(_hashes(r["text"]), SEED_WORDS) for r in rows]
-        self.names = [r["item_id"] for r in rows]
-        self.words = np.array([len(s) + SEED_WORDS - 1 for s in seeds])
+    def __init__(self, items: list[tuple], length: int):
+        seeds = [window_hashes(words, length) for _, words in items]
+        self.length, self.names = length, [name for name, _ in items]
+        self.words = np.array([len(words) for _, words in items])
         seed = np.concatenate([*seeds, np.zeros(0, np.uint64)])
         order = np.argsort(seed, kind="stable")
         self.seed = seed[order]
@@ -65,9 +72,9 @@ class _Items:
         self.table = np.zeros(1 << _TABLE_BITS, bool)
         self.table[self.seed >> np.uint64(64 - _TABLE_BITS)] = True
 
-    def leaks(self, text: str | None, coverage: float) -> list[tuple]:
-        """(item, coverage, tiles) for every item of which enough is found in the text."""
-        windows = window_hashes(_hashes(text), SEED_WORDS)
+    def leaks(self, words: np.ndarray, coverage: float) -> list[tuple]:
+        """(item, coverage, tiles) for every item of which enough is found among the words of a text."""
+        windows = window_hashes(words, self.length)
         maybe = np.flatnonzero(self.table[windows >> np.uint64(64 - _TABLE_BITS)])
         low, high = (np.searchsorted(self.seed, windows[maybe], side) for side in ("left", "right"))
         count = high - low
@@ -79,20 +86,30 @@ class _Items:
         for i in np.unique(item):
             mine = item == i
             # no tiling covers more words than the seeds themselves
-            if len(np.unique((item_at[mine][:, None] + np.arange(SEED_WORDS)))) < coverage * self.words[i]:
+            if len(np.unique((item_at[mine][:, None] + np.arange(self.length)))) < coverage * self.words[i]:
                 continue
-            tiles = greedy_tiles(doc_at[mine], item_at[mine])
+            tiles = greedy_tiles(doc_at[mine], item_at[mine], self.length)
             covered = sum(t[2] for t in tiles) / self.words[i]
             if covered >= coverage:
                 found.append((self.names[i], float(covered), len(tiles)))
         return found
 
 
-def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, coverage: float = 0.8) -> DataFrame:
+def _seed_tables(rows: list, least_words: int) -> list[_Items]:
+    """Items by the length of their seeds: five words, or the whole of a shorter item."""
+    by_length: dict[int, list[tuple]] = {}
+    for r in rows:
+        words = _hashes(r["text"])
+        if len(words) >= max(1, least_words):
+            by_length.setdefault(min(SEED_WORDS, len(words)), []).append((r["item_id"], words))
+    return [_Items(items, length) for length, items in sorted(by_length.items())]
+
+
+def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, coverage: float = 0.8, least_words: int = 3) -> DataFrame:
     """(``doc_id``, ``item_id``, ``coverage``, ``n_tiles``) for every document that holds at least
-    ``coverage`` of the words of a benchmark item in passages of five words or more.
+    ``coverage`` of the words of a benchmark item in passages of five words or more, or the whole of a shorter item.
 
-    Null texts hold nothing. Items of fewer than five words are too short to tell and never reported.
+    Null texts hold nothing. Items below ``least_words`` are ordinary language rather than a leak and not searched.
     Repeated rows give repeated results; an empty benchmark gives none. Other columns are ignored.
     """
     spark = documents.sparkSession
@@ -104,11 +121,11 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, coverage: float
     out = spark.createDataFrame([], schema)
     for block in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        shared = spark.sparkContext.broadcast(_Items(rows))
+        shared = spark.sparkContext.broadcast(_seed_tables(rows, least_words))
 
         def search(batch: pa.RecordBatch, shared=shared) -> pa.RecordBatch:
-            hits = [(d, *leak) for d, t in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist())
-                    for leak in shared.value.leaks(t, coverage)]
+            hits = [(d, *leak) for d, t in zip(batch.column("doc_id").to_pylist(), batch.column("text"))
+                    for words in [_hashes(t.as_py())] for items in shared.value for leak in items.leaks(words, coverage)]
             columns = list(zip(*hits)) or [[], [], [], []]
             kinds = (pa.int64(), pa.int64(), pa.float64(), pa.int64())
             return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)],

@@ -4,7 +4,8 @@ A page's text is cut into blocks, each with its root-to-leaf path of tags. Per p
 punctuation are added up and divided by the number of blocks; ratios are smoothed with those of the
 path's parent and fused, and paths above a share of the best one mark content nodes. The article is the
 smallest container around them, so its short paragraphs and heading stay. Elements that are boilerplate
-by tag never count, nor do those named like it, unless they hold the heading, the article or most of the text.
+by tag and reader comments never count, nor do elements named like page furniture, unless they hold the heading,
+the article or most of the text.
 """
 
 from __future__ import annotations
@@ -31,10 +32,14 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
                    "strong sub sup time tt u var wbr".split())
 CONTAINERS = frozenset("html body article main section div td".split())
 BOILERPLATE = frozenset("head nav footer aside form button select dialog menu title".split())
-# words in class names, ids and roles of page furniture
+# words in class names, ids and roles of page furniture; a name counts if its other words tell of layout alone
 FURNITURE = frozenset("ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
                       "cookie cookies disqus footer header menu modal nav navbar navigation newsletter notice popup promo promoted "
                       "related respond search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+LAYOUT = frozenset("area article author bar block blog body bottom box button buttons col column container content count entry form global "
+                   "group icons inner item items left links list main outer page panel post posts primary reader reply right row secondary "
+                   "section site slot text thread top unit user wrap wrapper".split())
+READER_COMMENTS = frozenset("comment comments disqus respond".split())
 CLOSED_BY_BLOCK = frozenset(["p", *INLINE])
 PUNCTUATION = re.compile(r"[.,;:!?。，؟،]")
 LEAST_SHARE = 0.2
@@ -44,11 +49,23 @@ def _furniture(tag: str, attributes: str, inside_article: bool) -> bool:
     return bool(tag in BOILERPLATE or (tag == "header" and not inside_article) or HIDDEN.search(attributes))
 
 
+def _named(attributes: str, words: frozenset[str]) -> bool:
+    """Whether a class name, id or role is made of ``words``, with or without words for layout and numbers."""
+    for m in NAMED.finditer(attributes):
+        for name in (m[1] or m[2] or m[3] or "").lower().split():
+            parts = [p for p in re.split(r"[^a-z]+", name) if p]
+            if not words.isdisjoint(parts) and all(p in words or p in FURNITURE or p in LAYOUT for p in parts):
+                return True
+    return False
+
+
 def _named_furniture(tag: str, attributes: str) -> bool:
-    if tag in ("html", "body", "article", "main"):
-        return False
-    return any(w in FURNITURE for m in NAMED.finditer(attributes)
-               for w in re.split(r"[^a-z0-9]+", (m[1] or m[2] or m[3] or "").lower()))
+    return tag not in ("html", "body", "article", "main") and _named(attributes, FURNITURE)
+
+
+def _reader_comments(tag: str, attributes: str) -> bool:
+    """Comments go whatever they hold: each may be an article with a heading, and they may outweigh the text."""
+    return tag not in ("html", "body", "main") and _named(attributes, READER_COMMENTS)
 
 
 def text_blocks(page: str) -> list[tuple[tuple, tuple, str]]:
@@ -79,7 +96,7 @@ def text_blocks(page: str) -> list[tuple[tuple, tuple, str]]:
             elif m[2]:
                 if stack and stack[-1][0] == tag:
                     stack.pop()
-            elif tag not in VOID and (stack and stack[-1][0] in INLINE or m[4] and (_furniture(tag, m[4], True) or _named_furniture(tag, m[4]))):
+            elif tag not in VOID and (stack and stack[-1][0] in INLINE or m[4] and "pre" not in [s[0] for s in stack] and (_furniture(tag, m[4], True) or _named_furniture(tag, m[4]))):
                 number += 1  # only page furniture and what it holds is tracked among inline elements
                 stack.append((tag, number, True))
             continue
@@ -93,7 +110,7 @@ def text_blocks(page: str) -> list[tuple[tuple, tuple, str]]:
                 stack.pop()
             number += 1
             inside = any(s[0] in ("article", "main") for s in stack)
-            stack.append((tag, number, bool(stack and stack[-1][2]) or _furniture(tag, m[4], inside)))
+            stack.append((tag, number, bool(stack and stack[-1][2]) or _furniture(tag, m[4], inside) or _reader_comments(tag, m[4])))
             if not stack[-1][2] and _named_furniture(tag, m[4]):
                 named.add(number)
     if at < len(page) and not (stack and stack[-1][2]):

@@ -1,6 +1,6 @@
 """Personal data in texts: fixed patterns, and a semi-Markov conditional random field for what they miss.
 
-The model looks at whole candidate spans near digits: their shape, digit counts and the word before them.
+The model looks at whole candidate spans near digits: their shape, digit counts and the word before them, in English, French, German and Spanish.
 Candidates may overlap, for example a number with and without its first group. A segmentation picks
 spans that do not overlap and gives each a kind; its weight is the product of its spans' weights, and
 dynamic programming over the (few) candidates finds the best one and, in training, the sum over all.
@@ -14,6 +14,8 @@ from __future__ import annotations
 import functools
 import random
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -24,23 +26,31 @@ from riskloom.llm.text import map_batches
 from riskloom.session import ship_library
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "national_id", "secret")
-LEARNED = ("phone", "national_id", "secret")
+KINDS = (*BASE_KINDS, "national_id", "secret", "account")
+LEARNED = ("phone", "national_id", "secret", "account")
 
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 LOCAL = re.compile(r"[A-Za-z0-9._%+-]+\Z")
-IP = re.compile(r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)")
+# starts at the first digit of a run and never gives digits back, which matches the same and keeps long runs linear
+IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 GROUP = re.compile(r"[0-9]+")
 GAP = re.compile(r"[\x20().-]{1,2}\Z")
-CUE = re.compile(r"([A-Za-z]+)[^A-Za-z0-9]{1,4}\Z")
+CUE = re.compile(r"([^\W\d_]+)[^\w]{1,4}\Z")
 CUES = {
-    "phone": frozenset("call fax mobile phone tel telephone telefon telefono".split()),
-    "national_id": frozenset("id insurance security social ssn tax".split()),
-    "secret": frozenset("apikey bearer key password pwd secret token".split()),
+    "phone": frozenset("call fax handy mobile móvil phone portable tel tél telefon telefono teléfono telephone téléphone".split()),
+    "national_id": frozenset("dni id identidad identité insurance nie nif nir security social sociale ssn steuernummer tax".split()),
+    "secret": frozenset("apikey bearer clave contraseña kennwort key passe passwort password pwd secret token".split()),
+    "account": frozenset("account compte cuenta iban konto".split()),
 }
-MOST_GROUPS = 5
+CUE_WORDS = frozenset().union(*CUES.values())
+ACCOUNT = re.compile(r"[A-Z]{2}[0-9]{2}")
+PHONE_SHAPES = frozenset([(3, 3, 4), (2, 2, 2, 2, 2), (4, 1, 2, 2, 2, 2), (3, 3, 3), (4, 7)])
+ID_SHAPES = frozenset([(3, 2, 4), (1, 2, 2, 2, 3, 3, 2), (2, 3, 3, 3)])
+MOST_GROUPS = 9
+DIGITS_OR_BRACKET = frozenset("0123456789(")
+LONGEST, LONGEST_ACCOUNT = 24, 42  # characters of a number in groups
 
 
 def _luhn(digits: str) -> bool:
@@ -64,7 +74,7 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
                 out.append(("email", start, m.end()))
                 free = m.end()
     for m in IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        if all(len(p.lstrip("0")) <= 3 and int(p[-3:]) <= 255 for p in m[0].split(".")):
             out.append(("ip", *m.span()))
     for m in CARD.finditer(text):
         if len(m[0]) >= 13:
@@ -78,34 +88,39 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     return out
 
 
+def _cue(text: str, start: int) -> str:
+    """The word before a place, lower-cased."""
+    found = CUE.search(text, max(0, start - 24), start)
+    return found[1].lower() if found else ""
+
+
 def candidates(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[int, int]]:
-    """Spans to be judged, outside ``taken``: runs of up to five neighbouring digit groups and long words
-    with digits in them."""
-    groups: list[tuple[int, int]] = []
-    out = set()
-    blocked = sorted((s, e) for _, s, e in taken)
-    at = 0
+    """Spans to be judged, outside ``taken``: runs of neighbouring digit groups, which may open like a bank account number, and
+    words with letters and digits, short ones only after a word that announces personal data."""
+    run: list[tuple[int, int]] = []
+    out, seen = set(), 0
     for m in GROUP.finditer(text):
         start, end = m.span()
-        while at < len(blocked) and blocked[at][1] <= start:
-            at += 1
-        if at < len(blocked) and blocked[at][0] < end or groups and end <= groups[-1][1]:
+        if end <= seen:
             continue
         while start > 0 and text[start - 1].isalnum():
             start -= 1
         while end < len(text) and text[end].isalnum():
             end += 1
-        if (start, end) != m.span():
-            if end - start >= 16:
-                out.add((start, end))
-            groups = [(start, end)] if end > m.end() else []
+        seen, mixed = end, (start, end) != m.span()
+        if mixed and (end - start >= 16 or end - start >= 6 and _cue(text, start) in CUE_WORDS):
+            out.add((start, end))
+        if mixed:
+            run = [(start, end)] if end - start == 4 and ACCOUNT.match(text, start, end) else []
             continue
-        groups = [*groups[1 - MOST_GROUPS :], (start, end)] if groups and GAP.match(text, groups[-1][1], start) else [(start, end)]
-        for first, _ in groups:
+        run = [*run[1 - MOST_GROUPS :], (start, end)] if run and GAP.match(text, run[-1][1], start) else [(start, end)]
+        for first, _ in run:
             first -= first > 0 and text[first - 1] == "("
-            if 7 <= end - first <= 24:
+            if 7 <= end - first <= (LONGEST if text[first] in DIGITS_OR_BRACKET else LONGEST_ACCOUNT):
                 out.add((first, end))
-    return sorted(s for s in out if not any(b < s[1] and s[0] < e for b, e in blocked))
+    blocked = sorted((s, e) for _, s, e in taken)
+    starts, reach = [s for s, _ in blocked], [0, *accumulate((e for _, e in blocked), max)]
+    return sorted((s, e) for s, e in out if reach[bisect_left(starts, e)] <= s)
 
 
 def span_features(text: str, start: int, end: int) -> list[float]:
@@ -113,20 +128,22 @@ def span_features(text: str, start: int, end: int) -> list[float]:
     span = text[start:end]
     shape = [len(g) for g in GROUP.findall(span)]
     digits = sum(shape)
-    cue = CUE.search(text, max(0, start - 24), start)
-    word = cue[1].lower() if cue else ""
+    word = _cue(text, start)
     letters = any(c.isalpha() for c in span)
+    account = bool(ACCOUNT.match(span)) and digits >= 12
     return [1.0, *[float(word in CUES[k]) for k in LEARNED], float(letters), float(letters and end - start >= 24),
-            float(not letters and 9 <= digits <= 11), float(shape == [3, 2, 4] and not letters),
-            float(shape[-2:] == [3, 4] and not letters), float("(" in span and ")" in span), float(len(shape) == 1),
-            float(digits < 9), float(max(shape) > 4 and not letters), float(len(shape) > 4),
+            float(not letters and 9 <= digits <= 11), float(not letters and tuple(shape) in ID_SHAPES),
+            float(not letters and tuple(shape) in PHONE_SHAPES), float("(" in span and ")" in span), float(len(shape) == 1),
+            float(digits < 9), float(max(shape) > 4 and not letters), float(len(shape) > 4), float(account),
+            float(account and (len(span) >= 26 or " " not in span)), float(letters and end - start < 16), float(span[0] == "0" and not letters),
+            float(letters and span[:-1].isdigit()), float(" " in span and letters and not account),
             float(end < len(text) and text[end].isalnum() or start > 0 and text[start - 1] in ".-")]
 
 
 def _before(spans: list[tuple[int, int]]) -> list[int]:
     """For spans sorted by end: how many end at or before the start of each."""
-    ends = [e for _, e in spans]
-    return [int(np.searchsorted(ends, s, side="right")) for s, _ in spans]
+    places = np.array(spans)
+    return np.searchsorted(places[:, 1], places[:, 0], side="right").tolist()
 
 
 def best_segments(spans: list[tuple[int, int]], scores: np.ndarray) -> list[tuple[int, int, int]]:
@@ -164,26 +181,34 @@ def span_marginals(spans: list[tuple[int, int]], scores: np.ndarray) -> np.ndarr
     return out
 
 
-def example_texts(count: int = 300, seed: int = 3) -> list[tuple[str, list[tuple[int, int, int]]]]:
+def example_texts(count: int = 600, seed: int = 3) -> list[tuple[str, list[tuple[int, int, int]]]]:
     """Made-up training texts with their spans: numbers, dates and codes in invented prose."""
     rng = random.Random(seed)
     number = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
     mixed = lambda n, chars: "".join(rng.choice(chars) for _ in range(n - 2)) + "a7"
     prose = lambda: " ".join("".join(rng.choice("aeionrstl") for _ in range(rng.randint(2, 8))) for _ in range(rng.randint(1, 4)))
+    letters = lambda n: "".join(rng.choice("ABCDEFGHJKLMNPRSTVXYZ") for _ in range(n))
+    spaced = lambda *sizes: " ".join(map(number, sizes))
+    iban = lambda: rng.choice(["DE", "FR", "ES", "IT", "GB"]) + number(2)
+    # kind, how often a cue word stands before the value, value
     makers = [
-        (0, lambda: f"({number(3)}) {number(3)}-{number(4)}"), (0, lambda: f"{number(3)}-{number(3)}-{number(4)}"),
-        (0, lambda: f"{number(3)} {number(3)} {number(4)}"), (1, lambda: f"{number(3)}-{number(2)}-{number(4)}"),
-        (2, lambda: mixed(rng.randint(24, 44), "0123456789abcdef")), (2, lambda: mixed(rng.randint(20, 40), "0123456789abcdefgXYZ")),
-        (None, lambda: f"20{number(2)}-0{rng.randint(1, 9)}-1{rng.randint(0, 9)}"), (None, lambda: number(rng.randint(1, 12))),
-        (None, lambda: f"{number(2)} {number(3)} {number(3)}"), (None, lambda: f"{number(1)}.{number(2)}.{number(4)}"),
-        (None, lambda: f"{number(4)}-{number(4)}"), (None, lambda: f"{number(5)} {number(5)} {number(2)}"),
-        (None, lambda: f"section{number(2)}paragraph{number(1)}"),
+        (0, 0.5, lambda: f"({number(3)}) {number(3)}-{number(4)}"), (0, 0.5, lambda: f"{number(3)}-{number(3)}-{number(4)}"),
+        (0, 0.5, lambda: spaced(3, 3, 4)), (0, 0.5, lambda: f"0{spaced(1, 2, 2, 2, 2)}"), (0, 0.5, lambda: f"00{spaced(2, 1, 2, 2, 2, 2)}"),
+        (0, 0.5, lambda: f"0{spaced(3, 7)}"), (0, 0.5, lambda: f"6{spaced(2, 3, 3)}"), (0, 1, lambda: f"0{number(9)}"),
+        (1, 0.5, lambda: f"{number(3)}-{number(2)}-{number(4)}"), (1, 0.5, lambda: spaced(1, 2, 2, 2, 3, 3, 2)), (1, 0.5, lambda: spaced(2, 3, 3, 3)),
+        (1, 1, lambda: number(8) + letters(1)), (2, 0.5, lambda: mixed(rng.randint(24, 44), "0123456789abcdef")),
+        (2, 0.5, lambda: mixed(rng.randint(20, 40), "0123456789abcdefgXYZ")), (2, 1, lambda: mixed(rng.randint(7, 14), "abcdefghkmnprst0123")),
+        (3, 0.5, lambda: f"{iban()} {spaced(4, 4, 4, 4, rng.randint(1, 3))}"), (3, 0.5, lambda: f"{iban()} {spaced(4, 4, 4, 4, 4)}"),
+        (3, 0.5, lambda: iban() + number(rng.randint(18, 23))),
+        (None, 0, lambda: f"20{number(2)}-0{rng.randint(1, 9)}-1{rng.randint(0, 9)}"), (None, 0, lambda: str(rng.randint(1, 10 ** rng.randint(1, 12)))),
+        (None, 0, lambda: spaced(2, 3, 3)), (None, 0, lambda: f"{number(1)}.{number(2)}.{number(4)}"), (None, 0, lambda: f"{number(4)}-{number(4)}"),
+        (None, 0, lambda: spaced(5, 5, 2)), (None, 0, lambda: f"section{number(2)}paragraph{number(1)}"),
     ]
     out = []
     for _ in range(count):
         text, spans = prose(), []
-        for kind, make in rng.choices(makers, k=rng.randint(1, 3)):
-            cue = rng.choice(sorted(CUES[LEARNED[kind]])) + rng.choice([" ", ": ", " = \""]) if kind is not None and rng.random() < 0.5 else ""
+        for kind, cued, make in rng.choices(makers, k=rng.randint(1, 3)):
+            cue = rng.choice(sorted(CUES[LEARNED[kind]])) + rng.choice([" ", ": ", " = \""]) if rng.random() < cued else ""
             value = make()
             text += f" {cue}"
             if kind is not None:

@@ -88,8 +88,8 @@ def mixed_documents(documents: DataFrame, **settings) -> DataFrame:
     key = F.xxhash64(F.lit(settings.get("seed", 7)), "doc_id", "text")
     copies = (mix_sources(documents, **settings).groupBy(F.col("_key").alias("_wanted"))
               .agg(F.ceil(F.sum("copies") / F.count("*")).cast("int").alias("_copies")).filter("_copies > 0"))
-    repeated = documents.withColumn("_key", key).join(copies, F.col("_key") == F.col("_wanted"))
-    return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*documents.columns)
+    repeated = documents.select(F.struct("*").alias("_row"), key.alias("_key")).join(copies, F.col("_key") == F.col("_wanted"))
+    return repeated.select("_row", F.explode(F.sequence(F.lit(1), "_copies"))).select("_row.*")
 
 
 def document_shares(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,9 +65,9 @@ class ToxicityModel:
         for f in self.filters:
             f[:, 0] += 1 / len(f)
         self.shift = np.zeros(len(WIDTHS) * FILTERS)
-        self.weights, self.bias = np.full(len(self.shift), 0.1), float(np.log(base / (1 - base)))
+        self.weights, self.bias = np.full(len(self.shift), 0.1 if len(labels) else 0.0), float(np.log(base / (1 - base)))
         ids = [self._ids(h) for h in hashes]
-        for epoch in range(EPOCHS):
+        for epoch in range(EPOCHS if ids else 0):
             rate = RATE * (1 - epoch / EPOCHS)
             for at in np.array_split(self.random.permutation(len(ids)), max(1, len(ids) // BATCH)):
                 self._step([ids[i] for i in at], labels[at], rate)
@@ -201,6 +201,6 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").filter(~held_out).select("doc_id", "toxic").distinct()
     # texts are read for as many labelled ids as training may use
     chosen = labels.filter("toxic is not null").orderBy(F.xxhash64("doc_id"), "toxic").limit(TRAINING_TEXTS)
-    model = train_toxicity(documents.join(F.broadcast(chosen), "doc_id"))
+    model = train_toxicity(documents.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id"))
     return (score_toxicity(documents, model).withColumn("held_out", held_out)
             .select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "toxic"))

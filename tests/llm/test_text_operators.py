@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.llm import (decontamination, license_notices, license_scan, main_text, near_duplicates, personal_data,
                           quality_rules, repeated_passages, source_mixing, token_files, toxicity)
@@ -146,6 +147,9 @@ def test_main_text_leaves_out_page_furniture():
     '<div id="search-content"><article><h1>Title</h1><p>One two, three.</p></article></div><div class="related"><article>x</article></div>',
     '<div class="ad">An advertisement that is longer than the article.</div><article><h1>Title</h1><p>One two, three.</p></article>',
     '<article><header class="entry-header"><h1>Title</h1></header><p>One two, three.</p><div class="share">Send</div></article>',
+    '<article><h1>Title</h1><div class="related-work"><p>One two, three.</p></div><div class="share-buttons">Send</div></article>',
+    '<div><h1>Title</h1><p>One two, three.</p></div><div id="comments"><h1>All comments</h1><p>A comment, much longer than the post, it seems.</p></div>',
+    '<div><h1>Title</h1><p>One two, three.</p></div><div class="comment-list"><article class="comment"><h2>x</h2><p>So long, so long, so long, so long.</p></article></div>',
 ])
 def test_article_in_an_element_named_like_furniture_is_kept(page):
     assert main_text.main_text(page) == "Title\nOne two, three."
@@ -189,6 +193,28 @@ def test_benchmark_items_are_found_in_any_order(spark):
     assert decontamination.benchmark_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    docs = spark.createDataFrame(
+        [(1, "He asked: capital of France? Nobody knew."), (2, "the capital and France"), (3, "答え:日本の首都はどこですか。以上"), (4, "日本は首都"), (5, "yes"),
+         (6, "capital of France " * 50000)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Capital of France?"), (2, "日本の首都はどこですか?"), (3, "Yes")], "item_id long, text string")
+    got = decontamination.benchmark_leaks(docs, items).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in got) == [(1, 1), (3, 2), (6, 1)]
+    assert (5, 3) in {(r["doc_id"], r["item_id"]) for r in decontamination.benchmark_leaks(docs, items, least_words=1).collect()}
+
+
+def test_toxicity_without_labels(docs, rows):
+    model = toxicity.train_toxicity(docs.withColumn("toxic", F.lit(None).cast("int")))
+    scored = toxicity.score_toxicity(docs, model).collect()
+    assert len(scored) == len(rows) and {r["score"] for r in scored} == {0.5}
+
+
+def test_mixed_rows_keep_columns_of_any_name(docs):
+    named = docs.select("*", *[F.lit(i).alias(c) for i, c in enumerate(("_key", "_copies", "_wanted", "_copy", "_row"))])
+    got = source_mixing.mixed_documents(named)
+    assert got.columns == named.columns and got.subtract(named).count() == 0
+
+
 def test_toxic_words_are_learned():
     rng = random.Random(5)
     prose = lambda bad: " ".join([str(rng.randint(0, 3000)) for _ in range(60)] + ["vilefool"] * bad + ["end."])
@@ -251,8 +277,26 @@ def test_model_finds_held_out_spans():
     weights = personal_data.trained_weights()
     for text, truth in personal_data.example_texts(200, seed=99):
         _, found = personal_data.find_spans(text, weights)
-        more = {(s, e, personal_data.LEARNED.index(k)) for k, s, e in found if k in personal_data.LEARNED}
-        assert more == set(truth), text
+        fixed = personal_data.base_spans(text)
+        more = {(s, e, personal_data.LEARNED.index(k)) for k, s, e in found if k in personal_data.LEARNED and (k, s, e) not in fixed}
+        # a number that happens to match a fixed pattern keeps that kind
+        assert more == {t for t in truth if not any(b < t[1] and t[0] < e for _, b, e in fixed)}, text
+
+
+@pytest.mark.parametrize("text, kind, found", [  # made-up numbers in the shapes of several countries
+    ("My DNI 12345678Z is old", "national_id", "12345678Z"), ("password: hunter2x9", "secret", "hunter2x9"),
+    ("IBAN DE89 3704 0044 0532 0130 00 bitte", "account", "DE89 3704 0044 0532 0130 00"), ("call 0033 1 23 45 67 89 now", "phone", "0033 1 23 45 67 89"),
+    ("mon numéro est le 06 12 34 56 78.", "phone", "06 12 34 56 78"), ("In 2019 12 000 people paid 3 400 000 euros", None, None),
+    ("Room x86 and steps 1 2 3 4 5", None, None)])
+def test_numbers_of_several_countries(text, kind, found):
+    _, spans = personal_data.find_spans(text, personal_data.trained_weights())
+    assert [(k, text[s:e]) for k, s, e in spans] == ([(kind, found)] if kind else [])
+
+
+def test_very_long_numbers_and_lists():
+    weights = personal_data.trained_weights()
+    assert len(personal_data.find_spans("555-123-4567 " * 20000, weights)[1]) == 20000
+    assert personal_data.base_spans("1" * 300000) == [] and personal_data.base_spans("0" * 9000 + "1.2.3.4") == [("ip", 0, 9007)]
 
 
 def test_quality_counts_and_verdict(spark, docs, rows):
