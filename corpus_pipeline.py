@@ -49,10 +49,10 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, data_dir: st
     first = named.groupBy("component_id").agg(F.min(F.struct(F.col("_id").isNull(), "_id", "_row"))["_row"].alias("_first"))
     rest = _without(documents, groups.join(first, F.col("doc_id") == F.col("_first"), "left_anti"))
     # only rows that repeat id and text are shuffled with their texts
-    keyed = rest.withColumn("_key", _row_key())
+    keyed = rest.select(F.struct("*").alias("_row"), _row_key().alias("_key"))
     repeats = keyed.groupBy("_key").count().filter("count > 1").select("_key")
-    once = keyed.join(repeats, "_key", "left_anti")
-    return once.unionByName(keyed.join(repeats, "_key", "left_semi").dropDuplicates(["doc_id", "text"])).select(*rest.columns)
+    once = keyed.join(repeats, "_key", "left_anti").select("_row.*")
+    return once.unionByName(keyed.join(repeats, "_key", "left_semi").select("_row.*").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
