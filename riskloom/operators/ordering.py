@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.session import materialize
+
 DEFAULT_RANGES = 64
 
 
@@ -86,6 +88,35 @@ def positions(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str
     return out.withColumn(name, (F.col("_one_cum") - 1).cast("long")).drop("_one", "_one_cum")
 
 
+def rows_at_ranks(df: DataFrame, group_cols: Sequence[str], draw: str, key: str, ranks: DataFrame, bins: int = 4096) -> DataFrame:
+    """The row at each 0-based rank of a group in (``draw``, ``key``) order, without ranking the rows.
+
+    ``draw`` lies in [0, 1) and ``key`` is unique in a group. ``ranks`` (group columns, ``name``, ``rank``)
+    comes back with ``at``, the (draw, key) struct at the rank; ranks past the end are left out. Counts
+    per bin of the draw tell which bin holds a rank, and the bin is cut into finer ones; after two steps about one row
+    in ``bins`` squared is left to be sorted. ``df`` is read once a step, so it should be a stored table.
+    """
+    group = list(group_cols)
+    rows, wanted = df.select(*group, draw, key), ranks.select(*group, "name", F.col("rank").alias("_left"))
+    for width in (bins, bins * bins):
+        bin_of = rows.withColumn("_bin", F.floor(F.col(draw) * width))
+        before = Window.partitionBy(*group).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
+        filled = bin_of.groupBy(*group, "_bin").agg(F.count("*").alias("_n"))
+        if width > bins:  # only bins that hold a rank are left, and each counts from its own start
+            filled = filled.withColumn("_wide", F.floor(F.col("_bin") / bins))
+            before = Window.partitionBy(*group, "_wide").orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
+            wanted = wanted.withColumnRenamed("_bin", "_wide")
+        start = filled.withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+        inside = (F.col("_left") >= F.col("_start")) & (F.col("_left") < F.col("_start") + F.col("_n"))
+        on = group + (["_wide"] if width > bins else [])
+        wanted = materialize(start.join(F.broadcast(wanted), on).filter(inside)
+                             .select(*group, "name", "_bin", (F.col("_left") - F.col("_start")).alias("_left")))
+        rows = bin_of.join(F.broadcast(wanted.select(*group, "_bin").distinct()), [*group, "_bin"], "left_semi").drop("_bin")
+    order = Window.partitionBy(*group, "_bin").orderBy(draw, key)
+    ranked = rows.withColumn("_bin", F.floor(F.col(draw) * bins * bins)).withColumn("_left", F.row_number().over(order) - 1)
+    return ranked.join(F.broadcast(wanted), [*group, "_bin", "_left"]).select(*group, "name", F.struct(draw, key).alias("at"))
+
+
 def exact_percentiles(
     long_df: DataFrame,
     group_cols: Sequence[str],

@@ -80,6 +80,8 @@ TEXT_NUMBER_COLUMNS = (
 DURATION_COLUMNS = ("days_surgery_discharge", "duration_of_procedure", "duration_of_time_in_recove")
 LAB_COLUMNS = ("wcc", "hb", "haematocrit", "platelets", "creatinine", "urea", "sodium")
 SUMMARY_COLUMNS = LAB_COLUMNS + ("bmi", "age")
+# Measurements watched for shifts between years at each site.
+MONITORED_COLUMNS = SUMMARY_COLUMNS + ("cci_total", "score1", "albumin", "potassium", "inr", "fibrinogen")
 
 # Columns of the index visit that must be present (never imputed).
 REQUIRED_COLUMNS = (
