@@ -10,14 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom import presets as P
 from riskloom.functions.parsing import nan_to_null, to_number
-from riskloom.functions.random import standard_normal, uniform
-from riskloom.operators.ordering import exact_percentiles
-from riskloom.operators.profile import wide_to_long
+from riskloom.functions.random import fast_uniform, standard_normal, uniform
+from riskloom.operators.ordering import exact_percentiles, running_totals
 
 MAX_LEVELS = 100_000
 
@@ -183,42 +182,46 @@ def impute_normal(df: DataFrame, columns: Sequence[str], floored: Sequence[str]
     return j.select(P.KEY, "column", F.coalesce(F.col("value"), fill).alias("value"))
 
 
-def _level_counts_ok(counts: DataFrame, max_levels: int) -> bool:
-    for r in counts.groupBy("column").agg(F.count(F.lit(1)).alias("k")).collect():
-        _check_levels(r["k"], max_levels, r["column"])
-    return True
+def value_slots(observed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Tables that turn a position among the observed values of a column into a value.
 
+    Values that occur 2^k to 2^(k+1) - 1 times lie side by side in class k, which is cut into slots of 2^k
+    positions, so that a slot meets at most two values however many a column has. Returns the slots
+    (``column``, ``class``, ``slot``, ``start``, ``stop``, ``value``) and, per column, ``total`` and its at
+    most 63 ``classes`` with their first positions.
+    """
+    levels = observed.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+    levels = levels.withColumn("class", F.length(F.bin("n")) - 1).withColumn("_order", F.xxhash64("value"))
+    placed = running_totals(levels, ["column", "class"], ["_order", "value"], ["n"])
+    width = F.expr("shiftleft(1L, class)")
+    ends = placed.select("column", "class", "value", (F.col("n_cum") - F.col("n")).alias("start"), F.col("n_cum").alias("stop"), width.alias("_w"))
+    slots = ends.select("column", "class", "start", "stop", "value",
+                        F.explode(F.sequence(F.floor(F.col("start") / F.col("_w")), F.floor((F.col("stop") - 1) / F.col("_w")))).alias("slot"))
+    sizes = levels.groupBy("column", "class").agg(F.sum("n").alias("n"))
+    first = F.sum("n").over(Window.partitionBy("column").orderBy("class")) - F.col("n")
+    classes = (sizes.withColumn("first", first).groupBy("column")
+               .agg(F.sum("n").alias("total"), F.sort_array(F.collect_list(F.struct("first", "class"))).alias("classes")))
+    return slots, classes
+
+
+def impute_empirical(df: DataFrame, columns: Sequence[str], seed: int = P.SEED) -> DataFrame:
+    """Each null drawn from the column's observed values with probability equal to their
+    share, repeatable per (seed, column, key); observed values are kept, and a column without any stays null.
 
-def empirical_vocabulary(df: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVELS) -> dict[str, tuple[list, list]]:
-    """Per column: sorted levels and their cumulative counts (the fitted sampling table)."""
-    long = wide_to_long(df, None, columns, "string").filter(F.col("value").isNotNull())
-    counts = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
-    rows = counts.collect() if _level_counts_ok(counts, max_levels) else []
-    vocab: dict[str, tuple[list, list]] = {c: ([], []) for c in columns}
-    for r in sorted(rows, key=lambda r: (r["column"], r["value"])):
-        levels, cums = vocab[r["column"]]
-        levels.append(r["value"])
-        cums.append((cums[-1] if cums else 0) + r["n"])
-    return vocab
-
+    A draw is the position of an observed value, looked up by a join, so the number of values is not limited."""
+    types = dict(df.dtypes)
+    long = df.select(P.KEY, *[F.col(c).cast("string").alias(c) for c in columns]).unpivot([P.KEY], list(columns), "column", "value")
+    slots, classes = value_slots(long.filter("value is not null"))
+    position = F.floor(fast_uniform(F.lit("empirical"), F.col("column"), F.col(P.KEY), seed=seed) * F.col("total"))
+    drawn = (long.filter("value is null").select(P.KEY, "column").join(F.broadcast(classes), "column")
+             .withColumn("_at", position).withColumn("_c", F.element_at(F.filter("classes", lambda x: x["first"] <= F.col("_at")), -1))
+             .select(P.KEY, "column", F.col("_c.class").alias("class"), (F.col("_at") - F.col("_c.first")).alias("_at"))
+             .withColumn("slot", F.floor(F.col("_at") / F.expr("shiftleft(1L, class)")))
+             .join(slots, ["column", "class", "slot"]).filter("_at >= start and _at < stop"))
+    filled = drawn.groupBy(P.KEY).agg(*[F.max(F.when(F.col("column") == c, F.col("value"))).cast(types[c]).alias(f"_new_{c}") for c in columns])
+    return df.select(P.KEY, *columns).join(filled, P.KEY, "left").select(
+        P.KEY, *[F.coalesce(F.col(c), F.col(f"_new_{c}")).alias(c) for c in columns])
 
-def impute_empirical(df: DataFrame, columns: Sequence[str], seed: int = P.SEED, max_levels: int = MAX_LEVELS) -> DataFrame:
-    """Each null drawn from the column's observed values with probability equal to their
-    share, repeatable per (seed, column, key); observed values are kept."""
-    vocab = empirical_vocabulary(df, columns, max_levels)
-    out = [P.KEY]
-    for c in columns:
-        levels, cums = vocab[c]
-        if not levels:
-            out.append(F.col(c))
-            continue
-        total = float(cums[-1])
-        target = uniform(F.col(P.KEY), f"empirical:{c}", seed) * F.lit(total)
-        cum_arr = F.array(*[F.lit(float(x)) for x in cums])
-        idx = F.size(F.filter(cum_arr, lambda x: x < target))
-        pick = F.element_at(F.array(*[F.lit(v) for v in levels]), idx + 1)
-        out.append(F.coalesce(F.col(c), pick).alias(c))
-    return df.select(*out)
 
 
 # --------------------------------------------------------------------------------------- encoding

@@ -101,6 +101,26 @@ def test_empirical_fills_follow_observed_shares(spark, sf_dir):
             assert abs(got_shares.get(value, 0.0) - p) <= 3 * se + 1e-12, (c, value)
 
 
+def test_empirical_draws_with_very_many_values(spark):
+    """Half the rows share one value and the other half have one each, so half of the fills must be the common
+    value and almost all others different; made up for the test."""
+    from pyspark.sql import functions as F
+    from riskloom.operators.transform import impute_empirical
+
+    n, missing = 300_000, 20_000
+    value = F.when(F.col("id") >= 2 * n, None).when(F.col("id") % 2 == 0, F.lit(-1)).otherwise(F.col("id"))
+    table = spark.range(2 * n + missing).select(F.col("id").alias("record_id"), value.alias("code"), F.lit(None).cast("double").alias("blank"))
+    got = impute_empirical(table, ["code", "blank"])
+    assert got.dtypes == table.dtypes and got.filter("blank is not null").isEmpty()
+    kept = got.filter(f"record_id < {2 * n}").exceptAll(table.filter(f"record_id < {2 * n}"))
+    assert kept.isEmpty()
+    fills = got.filter(f"record_id >= {2 * n}").toPandas()["code"]
+    assert len(fills) == missing and fills.notna().all()
+    assert abs((fills == -1).mean() - 0.5) < 3 * math.sqrt(0.25 / missing)
+    rare = fills[fills != -1]
+    assert rare.isin(range(1, 2 * n, 2)).all() and rare.nunique() > 0.95 * len(rare)
+
+
 def test_mutual_information_matches_numpy(spark):
     from riskloom.operators.models import mutual_information
 
