@@ -13,6 +13,7 @@ finished, so lost executors leave unused files but no wrong ones.
 from __future__ import annotations
 
 import functools
+import json
 import os
 import string
 import unicodedata
@@ -33,6 +34,8 @@ from riskloom.session import run_folder, ship_library
 NULL_ID = -(2**63)
 CACHED_WORDS = 150_000
 TEXT_AT_ONCE = 2_000_000
+# how tokenizers that encode words by themselves split a text: endings, letters, single digits, other signs
+WORD_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # byte-level vocabularies spell printable Latin-1 bytes as themselves and the others from U+0100 on
 _OTHER_BYTES = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
 BYTE_LETTERS = {b: 256 + i for i, b in enumerate(_OTHER_BYTES)}
@@ -108,10 +111,39 @@ class WordEncoder:
         return [b"".join([known[w] for w in words]) for words in split]
 
 
+class TextEncoder:
+    """Encodes whole texts, whatever the tokenizer."""
+
+    def __init__(self, tokenizer_json: str):
+        from tokenizers import Tokenizer
+
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 2**16 else "<u4")
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast([t or "" for t in texts], add_special_tokens=False)
+        return [np.array(f.ids, self.type).tobytes() for f in found]
+
+
+def encodes_words(tokenizer_json: str) -> bool:
+    """Whether a tokenizer treats every word by itself in the way ``WordEncoder`` relies on."""
+    settings = json.loads(tokenizer_json)
+    normalizers = (settings.get("normalizer") or {}).get("normalizers", [])
+    splitters = (settings.get("pre_tokenizer") or {}).get("pretokenizers", [])
+    if [n["type"] for n in normalizers] != ["NFC", "Replace", "Lowercase"] or [s["type"] for s in splitters] != ["Split", "ByteLevel"]:
+        return False
+    split, spell = splitters
+    return (normalizers[1]["pattern"], normalizers[1]["content"]) == ({"Regex": r"\s+"}, " ") and \
+        (split["pattern"], split["behavior"], split["invert"]) == ({"Regex": WORD_PARTS}, "Removed", True) and \
+        not spell["use_regex"] and not spell["add_prefix_space"] and settings["model"]["type"] == "BPE" and \
+        not settings["model"].get("ignore_merges") and not settings["model"].get("dropout")
+
+
 @functools.lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str) -> WordEncoder:
+def _encoder(tokenizer_json: str) -> WordEncoder | TextEncoder:
     """One encoder per Python worker, which serves many tasks."""
-    return WordEncoder(tokenizer_json)
+    return (WordEncoder if encodes_words(tokenizer_json) else TextEncoder)(tokenizer_json)
 
 
 def _create(folder: str, name: str):
@@ -132,6 +164,7 @@ def write_token_files(documents: DataFrame, tokenizer_json: str, end_id: int, fo
     """Write the files of ``documents`` under ``folder`` and return their index table: ``part``, ``name``,
     ``width`` (bytes per id), ``n_documents``, ``n_tokens`` and ``base``.
 
+    Any tokenizer of the tokenizers library will do; those that treat words by themselves are faster.
     ``end_id`` follows every document. Null texts are empty. Documents stand in ascending order of id,
     nulls first; rows that share an id all stay, ordered by text.
     """
@@ -187,7 +220,8 @@ def read_token_files(index: DataFrame, folder: str) -> DataFrame:
 
 def tokenized_documents(documents: DataFrame, tokenizer: str | None = None, end_id: int = 2) -> DataFrame:
     """Write token files of ``documents`` in the shared folder and return what they hold per document.
-    ``tokenizer`` is the path of a tokenizer file, by default the word tokenizer in ``TOKENIZER_DIR``."""
+    ``tokenizer`` is the path of any tokenizer file, by default the word tokenizer in ``TOKENIZER_DIR``, and
+    ``end_id`` the id that its vocabulary has for the end of a text."""
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as f:
         text = f.read()

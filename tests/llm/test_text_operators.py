@@ -155,15 +155,18 @@ def test_article_in_an_element_named_like_furniture_is_kept(page):
     assert main_text.main_text(page) == "Title\nOne two, three."
 
 
-def test_token_files_round_trip(spark, docs, rows):
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_token_files_round_trip(spark, docs, rows, name):
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    tokenizer = Tokenizer.from_file(path)
+    assert token_files.encodes_words(tokenizer.to_str()) == (name == "word_bpe_49k.json")
     want = []
     for r in rows:
         ids = [*tokenizer.encode(r[1] or "", add_special_tokens=False).ids, 2]
         want.append((r[0], len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())))
-    got = sorted(token_files.tokenized_documents(docs).collect(), key=lambda r: r["start"])
+    got = sorted(token_files.tokenized_documents(docs, path).collect(), key=lambda r: r["start"])
     assert sorted(want, key=str) == sorted([(r["doc_id"], r["n_tokens"], r["ids_crc32"]) for r in got], key=str)
     assert [r["start"] for r in got] == [sum(x["n_tokens"] for x in got[:i]) for i in range(len(got))]
     ids = [r["doc_id"] for r in got if r["doc_id"] is not None]
