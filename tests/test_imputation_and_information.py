@@ -149,3 +149,26 @@ def test_mutual_information_matches_numpy(spark):
         assert got.loc[got["feature"] == f, "mi"].iloc[0] == pytest.approx(v, abs=1e-9)
     order = sorted(want, key=lambda f: (-want[f], f))
     assert list(got.sort_values("rank")["feature"]) == order
+
+
+def test_boxcox_fit_multiplies_no_rows(spark):
+    import numpy as np
+    from pyspark.sql import functions as F
+
+    from riskloom.operators.transform import boxcox_lambdas
+
+    rng = np.random.default_rng(3)
+    values = {"skewed": np.exp(rng.normal(4, 0.6, 3000)), "plain": rng.normal(50, 5, 3000), "constant": np.full(3000, 0.1)}
+    long = spark.createDataFrame([(c, float(v)) for c, x in values.items() for v in x], "column string, value double").repartition(5)
+    found = boxcox_lambdas(long.unionByName(long.select("column", F.lit(-1.0).alias("value")).limit(9)))
+    assert "explode" not in found._jdf.queryExecution().optimizedPlan().toString()
+    got = {r["column"]: r["lambda"] for r in found.collect()}
+    grid = np.round(np.arange(-200, 201) / 100, 10)
+
+    def likelihood(x, lam):
+        y = np.log(x) if lam == 0 else (x**lam - 1) / lam
+        return -len(x) / 2 * np.log(y.var()) + (lam - 1) * np.log(x).sum()
+
+    for c in ("skewed", "plain"):
+        assert got[c] == grid[np.argmax([likelihood(values[c], lam) for lam in grid])]
+    assert got["constant"] == -2.0  # no likelihood anywhere
