@@ -131,3 +131,21 @@ def test_calibration_equals_the_isotonic_fit_of_the_other_half(spark):
 def test_calibrated_scores_come_closer_to_the_outcomes(spark, small_dir):
     got = E.calibrate_scores(spark, small_dir).toPandas()
     assert not got.duplicated(["record_id", "target", "model", "label", "score"]).any() and got["calibrated"].between(0, 1).all()
+
+
+def test_curves_of_additive_models_equal_mixed_rows():
+    rng = np.random.default_rng(5)
+    rows, background = rng.normal(0, 3, (50, 12)), rng.normal(0, 1, (100, 12))
+    rows[0], rows[1] = 50, -50  # beyond the curves
+    sizes: list[int] = []
+
+    def predict(terms):
+        sizes.append(len(terms))
+        return 1 / (1 + np.exp(0.7 - terms.sum(axis=1)))
+
+    members, weights = K.coalitions(12)
+    want = K.shapley_values(predict, rows, background, members, weights)
+    sizes.clear()
+    got = K.shapley_values(predict, rows, background, members, weights, K.LogisticMeans(-0.7, background, members))
+    np.testing.assert_allclose(got, want, atol=1e-9)
+    assert sum(sizes) == len(rows) + len(background)  # no row meets the background
