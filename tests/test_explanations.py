@@ -147,5 +147,5 @@ def test_curves_of_additive_models_equal_mixed_rows():
     want = K.shapley_values(predict, rows, background, members, weights)
     sizes.clear()
     got = K.shapley_values(predict, rows, background, members, weights, K.LogisticMeans(-0.7, background, members))
-    np.testing.assert_allclose(got, want, atol=1e-9)
+    np.testing.assert_allclose(got, want, rtol=0, atol=1e-12)
     assert sum(sizes) == len(rows) + len(background)  # no row meets the background
