@@ -96,3 +96,16 @@ def test_intervals_match(spark, brute):
     want = pd.DataFrame(rows)
     got = evaluate_with_ci(scored, B).toPandas()
     assert_same(got[["target", "model", "metric", "value", "lo", "hi"]], want)
+
+
+def test_areas_of_many_slots_move_no_row_per_score(spark):
+    from pyspark.sql import functions as F
+
+    from riskloom.operators.metrics import curve_areas, score_cuts, slot_areas
+
+    rows = spark.range(6000).select((F.col("id") % 7).cast("int").alias("slot"), (F.xxhash64("id") % 3 == 0).cast("int").alias("label"),
+                                    (F.xxhash64("id", F.lit(1)) % 500 / 100).alias("score"))
+    rows = rows.withColumn("label", F.when(F.col("slot") == 6, 0).otherwise(F.col("label")))
+    got = {r["slot"]: r["roc_auc"] for r in slot_areas(rows, score_cuts(rows)).collect()}
+    assert got == {r["slot"]: r["roc_auc"] for r in curve_areas(rows, ["slot"]).collect()}
+    assert got[6] is None and got == {r["slot"]: r["roc_auc"] for r in slot_areas(rows, []).collect()}
