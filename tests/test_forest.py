@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators import forest as FO
+from riskloom.operators import forest_search as FS
 
 
 @pytest.fixture(scope="module")
@@ -57,3 +58,22 @@ def test_saved_forest_scores_alike(spark, table, tmp_path):
 def test_gaps_are_refused(spark, table):
     with pytest.raises(Exception, match="null or NaN"):
         FO.fit_forest(table.withColumn("a", F.when(F.col("record_id") > 5, F.col("a"))), ["a", "b"], "label", num_trees=2)
+
+
+def test_trials_that_share_the_rows_equal_fits_of_their_own(spark, table):
+    folded = table.withColumn("fold", (F.col("record_id") % 3).cast("int"))
+    trials = [FS.Trial(["a", "b", "c"], "sqrt", 3, [(0, {"trees": 7, "depth": 6}), (1, {"trees": 4, "depth": None})]),
+              FS.Trial(["d", "b"], "all", 1, [(2, {"trees": 5, "depth": 3})])]
+    found = []
+    for limit in (FO.NODE_ROWS, 10):
+        rows = FS.FoldedRows(folded, ["a", "b", "c", "d"], 3, node_rows=limit)
+        assert (rows.blocks is None) == (limit == 10)
+        found.append({(r["setting"], r["fold"]): r["roc_auc"] for r in rows.areas(trials).collect()})
+    assert len(found[0]) == 9 and found[0] == pytest.approx(found[1], abs=1e-9)
+
+
+def test_every_tree_is_dealt_once():
+    some = [FS.Trial(["a"], "all", 1, [(0, {"trees": n, "depth": 5})]) for n in (1, 30, 4)]
+    for tasks in (1, 7, 500):
+        dealt = [(i, fold, t) for own in FS.dealt_trees(some, 2, tasks) for i, fold, first, end in own for t in range(first, end)]
+        assert sorted(dealt) == [(i, fold, t) for i, n in enumerate((1, 30, 4)) for fold in range(2) for t in range(n)]
