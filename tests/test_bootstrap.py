@@ -81,6 +81,17 @@ def test_replicate_metrics_match(spark, brute):
     assert_same(got[["target", "model", "b", *METRICS]], want[["target", "model", "b", *METRICS]])
 
 
+def test_draws_inside_tasks_equal_the_columns(spark):
+    from riskloom.functions.random import PoissonDraws
+    from riskloom.operators.metrics import bootstrap_weights
+
+    keys = np.array([-5, 0, 1, 77, 2**40 + 3, *range(10**6, 10**6 + 500)])
+    rows = spark.createDataFrame(pd.DataFrame({"record_id": keys}))
+    want = bootstrap_weights(rows, 6, seed=9, fast=True).toPandas().pivot(index="record_id", columns="b", values="weight").loc[keys]
+    draws = PoissonDraws(keys, 9)
+    assert np.array_equal(np.stack([draws.weights(b) for b in range(1, 7)], axis=1), want.to_numpy())
+
+
 def test_intervals_match(spark, brute):
     from compare import assert_same
     from riskloom.operators.metrics import METRICS, evaluate_with_ci
