@@ -81,6 +81,18 @@ def test_replicate_metrics_match(spark, brute):
     assert_same(got[["target", "model", "b", *METRICS]], want[["target", "model", "b", *METRICS]])
 
 
+def test_ranges_and_shared_scores_do_not_change_replicates(spark, brute, monkeypatch):
+    from compare import assert_same
+    from riskloom.operators import metrics
+
+    monkeypatch.setattr(metrics, "RANGE_ROWS", 50)
+    scored, want, _ = brute
+    got = metrics.replicate_metrics(scored, 5).toPandas()  # most scores are shared by five rows or more
+    got["b"] = got["b"].astype(int)
+    columns = ["target", "model", "b", *metrics.METRICS]
+    assert_same(got[columns], want.loc[want["b"] <= 5, columns])
+
+
 def test_draws_inside_tasks_equal_the_columns(spark):
     from riskloom.functions.random import PoissonDraws
     from riskloom.operators.metrics import bootstrap_weights
