@@ -30,11 +30,11 @@ class Penalty:
     balanced: bool = False  # both classes weigh the same
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _blocks(batches: Iterator[pa.RecordBatch], most: int = ROWS_AT_ONCE) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Label, fold and [1, features] of some rows at a time."""
     for batch in batches:
-        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-            part = batch.slice(at, ROWS_AT_ONCE)
+        for at in range(0, batch.num_rows, most):
+            part = batch.slice(at, most)
             label, fold = (part.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
             yield label, fold, np.column_stack([np.ones(len(label)), known_values(part.columns[2:], len(label))])
 
@@ -128,7 +128,7 @@ def held_out_scores(folded: DataFrame, features: Sequence[str], coefs: np.ndarra
     penalties, k, _ = coefs.shape
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for y, fold, x in _blocks(batches):
+        for y, fold, x in _blocks(batches, 1 << 14):
             for p in range(penalties):
                 score = 1 / (1 + np.exp(-np.clip((x * coefs[p][fold]).sum(axis=1), -700, 700)))
                 yield pa.RecordBatch.from_arrays([pa.array(p * k + fold, pa.int32()), pa.array(y, pa.int32()), pa.array(score)], ["slot", "label", "score"])
